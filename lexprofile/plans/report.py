@@ -30,9 +30,9 @@ from lexprofile.operators.bands import (
     popular_max,
     rare_min,
 )
-from lexprofile.operators.profile import corpus_sizes, group_sizes, ranked_terms
+from lexprofile.operators.profile import ranked_terms
 from lexprofile.operators.ranking import null_safe_join
-from lexprofile.session import run_folder
+from lexprofile.session import run_folder, stage_table
 from lexprofile.sources.tables import current_versions, read_buckets, read_lines, read_objects
 
 RULE = "-" * 93
@@ -54,7 +54,10 @@ def _double_text(c: Column) -> Column:
 
 
 def profile_for_report(
-    lines: DataFrame, keys: Sequence[str] = (), cap_rare_letters_at_vocabulary: bool = False
+    lines: DataFrame,
+    keys: Sequence[str] = (),
+    cap_rare_letters_at_vocabulary: bool = False,
+    groups: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Band rows, band bounds and statistics of every group, ready for rendering.
 
@@ -63,14 +66,37 @@ def profile_for_report(
     bounds (keys..., unit, band, lo, hi, n_terms, lo_eff)
     sizes  (keys..., total_words, distinct_words, total_letters, distinct_letters)
 
+    The ranking is computed once and written as a table under the session's
+    shared checkpoint folder; the statistics, bounds and band rows all read that
+    copy, so the rendering steps do not recompute the ranking.  ``groups``
+    lists the groups to report (by default those present in ``lines``);
+    groups without terms get zero counts and empty bands.
+
     With ``cap_rare_letters_at_vocabulary`` the rare letter band is also cut
     at the distinct word count, as the original job printed it.
     """
     keys = list(keys)
+    ranked = stage_table(ranked_terms(lines, keys), "ranked-terms")
+    per_group = (ranked.groupBy(*keys) if keys else ranked.groupBy()).agg(
+        *[
+            F.sum(F.when(F.col("unit") == u, value).otherwise(0)).cast("long").alias(name)
+            for u in UNITS
+            for value, name in ((F.col("frequency"), f"total_{u}s"), (F.lit(1), f"distinct_{u}s"))
+        ]
+    )
     if keys:
-        sizes = group_sizes(lines, keys)
+        if groups is None:
+            groups = lines.select(*keys).distinct()
+        sizes = null_safe_join(groups.select(*keys), per_group, keys, "left")
     else:
-        sizes = corpus_sizes(lines)
+        sizes = per_group
+    sizes = sizes.select(
+        *keys,
+        *[
+            F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+            for c in ("total_words", "distinct_words", "total_letters", "distinct_letters")
+        ],
+    )
     per_unit = sizes.select(
         *keys,
         "distinct_words",
@@ -82,6 +108,7 @@ def profile_for_report(
         ),
     )
     bounds = band_bounds(per_unit, [*keys, "unit", "distinct_words"], "n")
+    cap = None
     if cap_rare_letters_at_vocabulary:
         capped = (F.col("unit") == "letter") & (F.col("band") == "rare")
         bounds = bounds.withColumn(
@@ -89,19 +116,16 @@ def profile_for_report(
         ).withColumn(
             "n_terms", F.greatest(F.col("hi") - F.greatest(F.col("lo"), F.lit(1)) + 1, F.lit(0)).cast("long")
         )
-    bounds = bounds.drop("distinct_words").withColumn("lo_eff", F.greatest(F.col("lo"), F.lit(1)))
-
-    ranked = ranked_terms(lines, keys)
-    if cap_rare_letters_at_vocabulary:
         w = sizes.select(*keys, F.col("distinct_words").alias("_w"))
-        ranked = null_safe_join(ranked, w, keys) if keys else ranked.withColumn("_k", F.lit(1)).join(
-            F.broadcast(w.withColumn("_k", F.lit(1))), "_k"
-        ).drop("_k")
+        if keys:
+            ranked = null_safe_join(ranked, w, keys)
+        else:
+            ranked = ranked.withColumn("_k", F.lit(1)).join(F.broadcast(w.withColumn("_k", F.lit(1))), "_k")
         cap = F.when(F.col("unit") == "letter", F.col("_w"))
-        bands = ranked.withColumn("band", F.explode(band_labels("rank", "n_terms", cap))).drop("_w")
-    else:
-        bands = ranked.withColumn("band", F.explode(band_labels("rank", "n_terms")))
-    bands = bands.select(*keys, "unit", "band", "rank", "term", "frequency")
+    bounds = bounds.drop("distinct_words").withColumn("lo_eff", F.greatest(F.col("lo"), F.lit(1)))
+    bands = ranked.withColumn("band", F.explode(band_labels("rank", "n_terms", cap))).select(
+        *keys, "unit", "band", "rank", "term", "frequency"
+    )
     return bands, bounds, sizes
 
 
@@ -416,22 +440,7 @@ def all_object_reports(spark: SparkSession, folder: str, store_root: str | None
     lines = read_lines(spark, folder, ("line_id", "version_id", "text")).join(
         targets.select("version_id", *keys), "version_id"
     )
-    bands, bounds, sizes = profile_for_report(lines, keys)
-    # Objects without lines still get a report: all counts zero.
-    sizes = null_safe_join(targets.select(*keys), sizes, keys, "left").select(
-        *keys,
-        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("total_words", "distinct_words", "total_letters", "distinct_letters")],
-    )
-    per_unit = sizes.select(
-        *keys,
-        F.inline(
-            F.array(
-                F.struct(F.lit("word").alias("unit"), F.col("distinct_words").alias("n")),
-                F.struct(F.lit("letter").alias("unit"), F.col("distinct_letters").alias("n")),
-            )
-        ),
-    )
-    bounds = band_bounds(per_unit, [*keys, "unit"], "n").withColumn("lo_eff", F.greatest(F.col("lo"), F.lit(1)))
+    bands, bounds, sizes = profile_for_report(lines, keys, groups=targets.select(*keys))
     report = render_report(bands, bounds, sizes, targets.select(*keys, "title"), keys)
     write_reports(report, root, keys)
     return spark.read.text(root).select("bucket_name", "report", F.col("value").alias("line"))
