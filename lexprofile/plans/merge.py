@@ -1,10 +1,10 @@
 """Daily merge of newly ingested lines into a stored word table.
 
-The stored table is a log partitioned by UTC day of ingestion: each day's
-merge writes that day's per-word (frequency, first_seen_at, last_seen_at)
-and the line ids it applied, replacing the day's partition.  Merging a day
-again therefore changes nothing, and line ids already applied under another
-day are skipped.  The word table is the aggregate of the log (sum, min,
+The stored table is partitioned by UTC day of ingestion: each day holds its
+per-word (frequency, first_seen_at, last_seen_at) and the line ids applied
+to it.  A merge skips line ids applied before and rewrites the partitions of
+the days it touches as their earlier rows combined with the new lines, so
+merging a day again changes nothing.  The word table is the aggregate of the log (sum, min,
 max), which is what merging the days one after another in day order gives.
 
 Many days can be merged in one run: every day is still its own batch and
@@ -33,35 +33,47 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def merge_days(spark: SparkSession, lines: DataFrame, store_dir: str) -> None:
-    """Merge the lines of their UTC days into the stored table under ``store_dir``.
+    """Merge lines into the stored table under ``store_dir``, one partition per UTC day.
 
-    ``lines`` holds (line_id, text, ingested_at).  Each day present in
-    ``lines`` replaces its own partition, so re-merging a day is a no-op.
+    ``lines`` holds (line_id, text, ingested_at).  Only line ids not applied
+    before are merged; each affected day's partition is rewritten as its
+    earlier rows combined with the new lines, so merging the same lines
+    again, or a day in several parts, gives the same table.
     """
-    applied_dir = f"{store_dir.rstrip('/')}/applied"
-    words_dir = f"{store_dir.rstrip('/')}/words"
+    root = store_dir.rstrip("/")
+    applied_dir, words_dir = f"{root}/applied", f"{root}/words"
     new = lines.select("line_id", "text", "ingested_at").dropDuplicates(["line_id"]).withColumn(
         "day", utc_day("ingested_at")
     )
+    have_store = _exists(spark, applied_dir)
+    if have_store:
+        new = new.join(spark.read.parquet(applied_dir).select("line_id"), "line_id", "left_anti")
+    # Stage the new lines as a table of their own, so the writes below read
+    # the staged copy and not the partitions they replace.
+    run = f"{root}/staging/run={uuid.uuid4().hex}"
+    new.write.parquet(f"{run}/lines")
+    new = spark.read.parquet(f"{run}/lines")
     days = new.select("day").distinct()
-    if _exists(spark, applied_dir):
-        applied = spark.read.parquet(applied_dir)
-        # Ids applied under days that are not being rewritten are skipped.
-        elsewhere = applied.join(days, "day", "left_anti").select("line_id")
-        new = new.join(elsewhere, "line_id", "left_anti")
-    # Stage the lines to apply as a table of their own, so the writes below
-    # read the staged copy and not the partitions they replace.
-    staging = f"{store_dir.rstrip('/')}/staging/run={uuid.uuid4().hex}"
-    new.write.parquet(staging)
-    new = spark.read.parquet(staging)
-    per_word = word_occurrences(new, ["day", "ingested_at"]).groupBy("day", "word").agg(
+    fresh = word_occurrences(new, ["day", "ingested_at"]).groupBy("day", "word").agg(
         F.count(F.lit(1)).alias("frequency"),
         F.min("ingested_at").alias("first_seen_at"),
         F.max("ingested_at").alias("last_seen_at"),
     )
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
-    new.select("day", "line_id").write.mode("overwrite").options(**writer_opts).partitionBy("day").parquet(applied_dir)
-    per_word.write.mode("overwrite").options(**writer_opts).partitionBy("day").parquet(words_dir)
+    ids = new.select("day", "line_id")
+    if have_store:
+        earlier_words = spark.read.parquet(words_dir).join(days, "day", "left_semi")
+        fresh = fresh.unionByName(earlier_words.select(*fresh.columns)).groupBy("day", "word").agg(
+            F.sum("frequency").alias("frequency"),
+            F.min("first_seen_at").alias("first_seen_at"),
+            F.max("last_seen_at").alias("last_seen_at"),
+        )
+        earlier_ids = spark.read.parquet(applied_dir).join(days, "day", "left_semi")
+        ids = ids.unionByName(earlier_ids.select("day", "line_id"))
+    fresh.write.parquet(f"{run}/words")
+    ids.write.parquet(f"{run}/applied")
+    opts = {"partitionOverwriteMode": "dynamic"}
+    spark.read.parquet(f"{run}/applied").write.mode("overwrite").options(**opts).partitionBy("day").parquet(applied_dir)
+    spark.read.parquet(f"{run}/words").write.mode("overwrite").options(**opts).partitionBy("day").parquet(words_dir)
 
 
 def read_word_table(spark: SparkSession, store_dir: str) -> DataFrame:
