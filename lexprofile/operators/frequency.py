@@ -51,8 +51,10 @@ def letter_frequency(df: DataFrame, keys: Sequence[str] = (), text: str = "text"
 def term_frequency(df: DataFrame, keys: Sequence[str] = (), text: str = "text") -> DataFrame:
     """Words and letters in one table: (keys..., unit, term, frequency).
 
-    Both branches read the same input plan; Spark reuses the shared exchange
-    of an upstream de-duplication instead of computing it twice.
+    Two generators over the same input, each followed by its own partial
+    aggregate; plain ``explode`` of built-in array functions stays in
+    generated code, which is faster than building tagged structs with
+    higher-order functions in one pass.
     """
     words = word_frequency(df, keys, text).select(
         *keys, F.lit(WORD).alias("unit"), F.col("word").alias("term"), "frequency"

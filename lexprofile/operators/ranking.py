@@ -17,10 +17,10 @@ holding a large share of the data becomes one huge task.
    (at most one row per distinct frequency and prefix of each group).
 3. A running sum over the bucket table, partitioned by the grouping keys,
    gives every bucket the number of terms ranked before it.
-4. The offsets are joined back (AQE broadcasts the bucket table when it is
-   small at run time) and ``row_number()`` within each bucket completes the
-   rank.  Buckets are many and bounded in size, so the window is spread over
-   many tasks.
+4. One marker row per bucket carries its offset into a window over the
+   bucket's terms, which numbers them after the marker; offset plus number
+   is the rank.  Buckets are many and bounded in size, so the window is
+   spread over many tasks, and no join is needed.
 
 Nothing depends on sampling, partition ids or input order, so a recomputed
 task after an executor loss produces the same ranks.
@@ -33,6 +33,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexprofile.session import stage_table
+
 
 def null_safe_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
@@ -61,34 +63,55 @@ def rank_terms(
     term: str = "term",
     prefix_len: int = 2,
     size_col: str = "n_terms",
+    stage: bool = True,
 ) -> DataFrame:
     """Add ``rank`` (long) and the group's distinct-term count ``size_col``.
 
     ``freq`` holds one row per (keys..., term) with a ``frequency`` column.
+    The ranking reads it twice (bucket counts and terms); with ``stage`` it
+    is first written once as a table under the session's shared checkpoint
+    folder, so the work that produced it is not repeated.
+    The bucket offsets reach the terms without a join: one marker row per
+    bucket, carrying its offset, is unioned with the terms, and a window over
+    each bucket (marker first) hands the offset to every term while numbering
+    them.  Null grouping keys form their own group, as in any window.
     """
     keys = list(keys)
+    if stage:
+        freq = stage_table(freq, "term-frequency")
+    bucket = [*keys, "frequency", "_prefix"]
     bucketed = freq.withColumn("_prefix", F.substring(F.col(term), 1, prefix_len))
-    buckets = bucketed.groupBy(*keys, "frequency", "_prefix").agg(
-        F.count(F.lit(1)).alias("_size")
-    )
+    buckets = bucketed.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_size"))
     before = (
         Window.partitionBy(*keys)
         .orderBy(F.desc("frequency"), F.asc("_prefix"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     whole = Window.partitionBy(*keys)
-    offsets = buckets.select(
-        *keys,
-        "frequency",
-        "_prefix",
+    markers = buckets.select(
+        *bucket,
         (F.sum("_size").over(before) - F.col("_size")).alias("_offset"),
-        F.sum("_size").over(whole).alias(size_col),
+        F.sum("_size").over(whole).alias("_n"),
+        F.lit(0).alias("_kind"),
+    )
+    rows = bucketed.withColumn("_kind", F.lit(1))
+    both = rows.unionByName(markers, allowMissingColumns=True)
+    within = (
+        Window.partitionBy(*bucket)
+        .orderBy(F.asc("_kind"), F.asc(term))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    ranked = both.select(
+        "*",
+        F.first("_offset", ignorenulls=True).over(within).alias("_o"),
+        F.first("_n", ignorenulls=True).over(within).alias("_nn"),
+        F.row_number().over(within).alias("_rn"),
+    ).where(F.col("_kind") == 1)
+    return ranked.select(
+        *freq.columns,
+        (F.col("_o") + F.col("_rn") - 1).cast("long").alias("rank"),
+        F.col("_nn").cast("long").alias(size_col),
     )
-    joined = null_safe_join(bucketed, offsets, [*keys, "frequency", "_prefix"])
-    within = Window.partitionBy(*keys, "frequency", "_prefix").orderBy(F.asc(term))
-    return joined.withColumn(
-        "rank", (F.col("_offset") + F.row_number().over(within)).cast("long")
-    ).drop("_prefix", "_offset")
 
 
 def rank_small_terms(

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from lexprofile.functions.text import words_of
 from lexprofile.operators.frequency import word_occurrences
-from lexprofile.sources.tables import lines_with_bucket, read_lines, read_objects, read_table
+from lexprofile.sources.tables import lines_with_bucket, read_lines, read_objects, read_table, spread
 
 # HLL++ relative standard deviation: 1 % keeps a 5 % bound at five sigma.
 DISTINCT_RSD = 0.01
@@ -31,7 +31,7 @@ DISTINCT_RSD = 0.01
 
 def approx_distinct_words_by_bucket(spark: SparkSession, folder: str) -> DataFrame:
     """(bucket_id, distinct_words_est) for every bucket with lines."""
-    lines = read_table(spark, folder, "text_lines", ("version_id", "text"))
+    lines = spread(read_table(spark, folder, "text_lines", ("version_id", "text")))
     with_bucket = lines_with_bucket(lines, read_objects(spark, folder, ("version_id", "bucket_id")))
     occ = with_bucket.select("bucket_id", F.explode_outer(words_of("text")).alias("word"))
     return occ.groupBy("bucket_id").agg(
@@ -41,7 +41,7 @@ def approx_distinct_words_by_bucket(spark: SparkSession, folder: str) -> DataFra
 
 def approx_distinct_words_by_version(spark: SparkSession, folder: str) -> DataFrame:
     """(version_id, distinct_words_est) for every version with lines (0 without words)."""
-    lines = read_table(spark, folder, "text_lines", ("version_id", "text"))
+    lines = spread(read_table(spark, folder, "text_lines", ("version_id", "text")))
     occ = lines.select("version_id", F.explode_outer(words_of("text")).alias("word"))
     return occ.groupBy("version_id").agg(
         F.approx_count_distinct("word", DISTINCT_RSD).cast("long").alias("distinct_words_est")

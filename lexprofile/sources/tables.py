@@ -35,12 +35,13 @@ def read_table(
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``line_id``: repeated deliveries of a line count once.
 
-    Copies of a line are equal in every column, so keeping any one of them is
-    exact.  The de-duplication is a hash aggregate on ``line_id`` with a
-    map-side partial step; ``line_id`` is uniformly spread, so the shuffle has
-    no hot key even when one version holds a large share of all lines.
+    Copies of a line are equal in every column, so a plain ``distinct`` over
+    the selected columns keeps exactly one row per line id.  It plans as a
+    hash aggregate on a uniformly spread key (no hot key even when one
+    version holds a large share of the lines), and being deterministic its
+    exchange can be reused by every branch of a plan.
     """
-    return lines.dropDuplicates(["line_id"])
+    return lines.distinct()
 
 
 def read_lines(
@@ -75,10 +76,23 @@ def read_steps(
     return read_table(spark, folder, "job_steps", columns)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer partitions than cores.
+
+    A table stored as one large Parquet row group scans in one task, and all
+    tokenizing after it would run there.  Large tables scan in many splits,
+    so this adds no shuffle to them.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_documents(
     spark: SparkSession, folder: str, columns: Sequence[str] = ("doc_id", "source", "text")
 ) -> DataFrame:
-    return read_table(spark, folder, "documents", columns)
+    return spread(read_table(spark, folder, "documents", columns))
 
 
 def lines_with_bucket(lines: DataFrame, objects: DataFrame) -> DataFrame:
