@@ -32,28 +32,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def merge_days(spark: SparkSession, lines: DataFrame, store_dir: str) -> None:
+def merge_days(spark: SparkSession, lines: DataFrame, store_dir: str, id_files_per_day: int = 1) -> None:
     """Merge lines into the stored table under ``store_dir``, one partition per UTC day.
 
     ``lines`` holds (line_id, text, ingested_at).  Only line ids not applied
     before are merged; each affected day's partition is rewritten as its
     earlier rows combined with the new lines, so merging the same lines
-    again, or a day in several parts, gives the same table.
+    again, or a day in several parts, gives the same table.  When a store
+    exists, the combined rows are first written to a staging folder, so the
+    final writes read the staged copy and not the partitions they replace.
+    ``id_files_per_day`` spreads a day's applied line ids over that many
+    files (and tasks).
     """
     root = store_dir.rstrip("/")
     applied_dir, words_dir = f"{root}/applied", f"{root}/words"
-    new = lines.select("line_id", "text", "ingested_at").dropDuplicates(["line_id"]).withColumn(
-        "day", utc_day("ingested_at")
-    )
+    new = lines.select("line_id", "text", "ingested_at").distinct().withColumn("day", utc_day("ingested_at"))
     have_store = _exists(spark, applied_dir)
     if have_store:
         new = new.join(spark.read.parquet(applied_dir).select("line_id"), "line_id", "left_anti")
-    # Stage the new lines as a table of their own, so the writes below read
-    # the staged copy and not the partitions they replace.
-    run = f"{root}/staging/run={uuid.uuid4().hex}"
-    new.write.parquet(f"{run}/lines")
-    new = spark.read.parquet(f"{run}/lines")
-    days = new.select("day").distinct()
     fresh = word_occurrences(new, ["day", "ingested_at"]).groupBy("day", "word").agg(
         F.count(F.lit(1)).alias("frequency"),
         F.min("ingested_at").alias("first_seen_at"),
@@ -61,6 +57,12 @@ def merge_days(spark: SparkSession, lines: DataFrame, store_dir: str) -> None:
     )
     ids = new.select("day", "line_id")
     if have_store:
+        # The final writes replace partitions this plan reads (the anti-join
+        # and the earlier rows), so everything they write is staged first.
+        run = f"{root}/staging/run={uuid.uuid4().hex}"
+        ids.write.parquet(f"{run}/new_ids")
+        ids = spark.read.parquet(f"{run}/new_ids")
+        days = ids.select("day").distinct()
         earlier_words = spark.read.parquet(words_dir).join(days, "day", "left_semi")
         fresh = fresh.unionByName(earlier_words.select(*fresh.columns)).groupBy("day", "word").agg(
             F.sum("frequency").alias("frequency"),
@@ -69,11 +71,14 @@ def merge_days(spark: SparkSession, lines: DataFrame, store_dir: str) -> None:
         )
         earlier_ids = spark.read.parquet(applied_dir).join(days, "day", "left_semi")
         ids = ids.unionByName(earlier_ids.select("day", "line_id"))
-    fresh.write.parquet(f"{run}/words")
-    ids.write.parquet(f"{run}/applied")
+        fresh.write.parquet(f"{run}/words")
+        fresh = spark.read.parquet(f"{run}/words")
+        ids.write.parquet(f"{run}/applied")
+        ids = spark.read.parquet(f"{run}/applied")
     opts = {"partitionOverwriteMode": "dynamic"}
-    spark.read.parquet(f"{run}/applied").write.mode("overwrite").options(**opts).partitionBy("day").parquet(applied_dir)
-    spark.read.parquet(f"{run}/words").write.mode("overwrite").options(**opts).partitionBy("day").parquet(words_dir)
+    spread_ids = F.pmod(F.xxhash64("line_id"), F.lit(id_files_per_day))
+    ids.repartition("day", spread_ids).write.mode("overwrite").options(**opts).partitionBy("day").parquet(applied_dir)
+    fresh.repartition("day").write.mode("overwrite").options(**opts).partitionBy("day").parquet(words_dir)
 
 
 def read_word_table(spark: SparkSession, store_dir: str) -> DataFrame:
