@@ -425,7 +425,12 @@ def largest_object_frequency_report(spark: SparkSession, folder: str) -> DataFra
 def all_object_reports(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Reports of every live object in one run, written per bucket as ``output-<key>``.
 
-    Returns (bucket_name, report, line_no, line) of all reports.
+    The profile and the rendering are keyed by the current ``version_id`` of
+    each live object, a single integer, so every shuffle and join of the
+    ranking works on one narrow key; the bucket and report names are
+    attached to the finished lines just before they are written.
+
+    Returns (bucket_name, report, line) of all written reports.
     """
     root = store_root or run_folder(spark, "objects")
     live = current_versions(read_objects(spark, folder)).where(~F.col("is_delete_marker"))
@@ -438,9 +443,10 @@ def all_object_reports(spark: SparkSession, folder: str, store_root: str | None
     )
     keys = ["bucket_name", "report"]
     lines = read_lines(spark, folder, ("line_id", "version_id", "text")).join(
-        targets.select("version_id", *keys), "version_id"
+        targets.select("version_id"), "version_id", "left_semi"
     )
-    bands, bounds, sizes = profile_for_report(lines, keys, groups=targets.select(*keys))
-    report = render_report(bands, bounds, sizes, targets.select(*keys, "title"), keys)
-    write_reports(report, root, keys)
+    bands, bounds, sizes = profile_for_report(lines, ["version_id"], groups=targets.select("version_id"))
+    report = render_report(bands, bounds, sizes, targets.select("version_id", "title"), ["version_id"])
+    named = report.join(targets.select("version_id", *keys), "version_id").drop("version_id")
+    write_reports(named, root, keys)
     return spark.read.text(root).select("bucket_name", "report", F.col("value").alias("line"))

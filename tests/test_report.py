@@ -131,3 +131,68 @@ def test_band_table_widths_per_table(spark):
         "|   1|   b|        3|",
         "+----+----+---------+",
     ]
+
+
+def _write_store(spark, root, objects, lines):
+    """A tiny store of two buckets as Parquet tables under ``root``."""
+    from datetime import datetime
+
+    t0 = datetime(2026, 1, 1)
+    spark.createDataFrame(
+        [(1, "notes-a", "z1", "Enabled", t0), (2, "notes-b", "z2", None, t0)],
+        "bucket_id long, bucket_name string, zone string, versioning string, created_at timestamp",
+    ).write.mode("overwrite").parquet(f"{root}/store_buckets.parquet")
+    spark.createDataFrame(
+        [(vid, b, key, no, t0, dm) for vid, b, key, no, dm in objects],
+        "version_id long, bucket_id long, object_key string, version_no int, uploaded_at timestamp,"
+        " is_delete_marker boolean",
+    ).write.mode("overwrite").parquet(f"{root}/text_objects.parquet")
+    spark.createDataFrame(
+        [(lid, vid, no, text, t0) for lid, vid, no, text in lines],
+        "line_id long, version_id long, line_no long, text string, ingested_at timestamp",
+    ).write.mode("overwrite").parquet(f"{root}/text_lines.parquet")
+
+
+def test_all_object_reports_match_single_reports(spark, scratch_dir):
+    import os
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="store-", dir=scratch_dir)
+    # Made-up objects: 'a.txt' has two versions, 'gone.txt' ends in a delete
+    # marker, 'dir/with space' is live without lines; line 3 is delivered twice.
+    objects = [
+        (10, 1, "a.txt", 1, False),
+        (11, 1, "a.txt", 2, False),
+        (20, 1, "gone.txt", 1, False),
+        (21, 1, "gone.txt", 2, True),
+        (30, 2, "dir/with space", 1, False),
+        (40, 2, "b.TXT", 1, False),
+    ]
+    lines = [
+        (1, 10, 1, "old words only"),
+        (2, 11, 1, "the cat and the hat"),
+        (3, 11, 2, "\ufeffthe end"),
+        (3, 11, 2, "\ufeffthe end"),
+        (4, 20, 1, "deleted text"),
+        (5, 40, 1, "zebra zebra yak"),
+        (6, 40, 2, None),
+    ]
+    _write_store(spark, root, objects, lines)
+    out = os.path.join(root, "reports")
+    got = report.all_object_reports(spark, root, out)
+    names = {(r.bucket_name, r.report) for r in got.select("bucket_name", "report").distinct().collect()}
+    assert names == {
+        ("notes-a", "output-a.txt"),
+        ("notes-b", "output-dir/with space"),
+        ("notes-b", "output-b.TXT"),
+    }
+    expected_texts = {
+        ("notes-a", "a.txt"): ["the cat and the hat", "\ufeffthe end"],
+        ("notes-b", "dir/with space"): [],
+        ("notes-b", "b.TXT"): ["zebra zebra yak", None],
+    }
+    for (bucket, key), texts in expected_texts.items():
+        want = [r.line for r in report.corpus_report(_lines_df(spark, texts), f"s3a://{bucket}/{key}")
+                .orderBy("line_no").collect()]
+        written = got.where((got.bucket_name == bucket) & (got.report == f"output-{key}"))
+        assert [r.line for r in written.collect()] == want
