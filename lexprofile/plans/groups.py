@@ -93,8 +93,15 @@ def live_object_band_profile(spark: SparkSession, folder: str) -> DataFrame:
         .where(~F.col("is_delete_marker"))
         .select("bucket_id", "object_key", "version_id")
     )
-    lines = read_lines(spark, folder, ("line_id", "version_id", "text")).join(live, "version_id")
-    return band_profile(lines, ["bucket_id", "object_key", "version_id"])
+    # The current version id names a live object, so the profile is keyed by
+    # that one integer and the bucket and key are attached to the bands.
+    lines = read_lines(spark, folder, ("line_id", "version_id", "text")).join(
+        live.select("version_id"), "version_id", "left_semi"
+    )
+    bands = band_profile(lines, ["version_id"])
+    return bands.join(live, "version_id").select(
+        "bucket_id", "object_key", "version_id", "unit", "band", "rank", "term", "frequency"
+    )
 
 
 def version_summary(spark: SparkSession, folder: str) -> DataFrame:
