@@ -58,6 +58,7 @@ class PieceCodec:
         if any(re.search(CROSSING, piece) for piece in self.ids):
             raise ValueError("pieces that join letters with other characters are not supported")
         self.scores = {p.piece: p.score for p in proto.pieces if p.type == Piece.NORMAL}
+        self.spaced = {i for piece, i in self.ids.items() if piece[0] == SPACE}
         self.byte_ids = [0] * 256
         self.surfaces = [p.piece.replace(SPACE, " ") for p in proto.pieces]
         for i, p in enumerate(proto.pieces):
@@ -149,14 +150,15 @@ class PieceCodec:
         return np.frombuffer(b"".join([known.get(w) or packed(w) for w in words]), dtype=np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
-        """The text of a sequence of ids, without the space put before every text.
+        """The text of a sequence of ids, without the space that encoding puts before it.
 
         Bytes that are not valid UTF-8 each become U+FFFD.
         """
         text = "".join(map(self.surfaces.__getitem__, ids.tolist()))
+        first = next((i for i in ids.tolist() if self.surfaces[i]), None)
         if not text.isascii():
             text = text.encode("utf-8", "surrogateescape").decode("utf-8", "pieces_one_by_one")
-        return text.removeprefix(" ")
+        return text[1:] if first in self.spaced else text
 
 
 @lru_cache(maxsize=2)
