@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 SPACE = "▁"
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
+NEVER = float("-inf")
 # Runs of letters and runs of other characters, each with the spaces before it.
 LETTER, OTHER = r"[^\W\d_²]", f"(?:[^\\w{SPACE}]|[\\d_²])"
 WORDS = re.compile(f"{SPACE}*{LETTER}+|{SPACE}*{OTHER}+|{SPACE}+")
@@ -76,56 +77,81 @@ class PieceCodec:
         self.automaton.make_automaton()
         self.stable: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
-
-    def _merged(self, text: str) -> list[str]:
-        """Merge the neighbours with the best score, the leftmost of equals, until none is left."""
-        parts = list(text)
-        while len(parts) > 1:
-            joined = [a + b for a, b in zip(parts, parts[1:], strict=False)]
-            best = max(range(len(joined)), key=lambda i: self.scores.get(joined[i], -np.inf))
-            if joined[best] not in self.scores:
-                break
-            parts[best : best + 2] = [joined[best]]
-        return parts
+        self.edges: dict[tuple[str, int], list[tuple[str, float]]] = {}
+
+    def _halves(self, piece: str) -> tuple[str, str] | None:
+        """The two parts whose merge completes a piece, or None if merging its text gives something else."""
+        parts = list(piece)
+        while len(parts) > 2:
+            joined = [self.scores.get(a + b, NEVER) for a, b in zip(parts, parts[1:], strict=False)]
+            best = joined.index(max(joined))
+            if joined[best] == NEVER:
+                return None
+            parts[best : best + 2] = [parts[best] + parts[best + 1]]
+        return parts[0], parts[1]
+
+    def _edge(self, piece: str, side: int) -> list[tuple[str, float]]:
+        """The parts at one end of a piece as it grows, each with the score of the merge that ends it."""
+        if (piece, side) not in self.edges:
+            parts, part, score = [], piece, NEVER
+            while len(part) > 1 and (halves := self._halves(part)):
+                parts.append((part, score))
+                part, score = halves[side], self.scores[part]
+            self.edges[piece, side] = [(part, score), *reversed(parts)] if len(part) == 1 else []
+        return self.edges[piece, side]
 
     def _is_stable(self, left: str, right: str) -> bool:
-        pair = left, right
-        if pair not in self.stable:
-            if len(self.stable) >= REMEMBERED:
-                self.stable.clear()
-            self.stable[pair] = self._merged(left + right) == [p for p in pair if p]
-        return self.stable[pair]
+        """Whether merging the joined text of two pieces gives the same two again.
+
+        Replays the merges next to the border in the order of their scores,
+        the left one first of equals, and looks for one across it.  Without a
+        left piece it tells whether merging gives the right one at all.
+        """
+        ends, starts = self._edge(left, 1) if left else [("", NEVER)], self._edge(right, 0)
+        if not ends or not starts:
+            return False
+        i = j = 0
+        while True:
+            (end, left_score), (start, right_score) = ends[i], starts[j]
+            across = self.scores.get(end + start, NEVER) if end else NEVER
+            if across > left_score and across >= right_score:
+                return False
+            if left_score == right_score == NEVER:
+                return True
+            if left_score >= right_score:
+                i += 1
+            else:
+                j += 1
 
     def split(self, word: str) -> list[str]:
         """The pieces of one word; a character without a piece stands alone."""
-        options: list[list[int]] = [[] for _ in word]
+        longest = [1] * len(word)
         for end, length in self.automaton.iter(word):
-            options[end - length + 1].append(length)
+            longest[end - length + 1] = length
+        stable, scores = self.stable, self.scores
         failed = bytearray(len(word) + 1)
-        taken: list[tuple[int, int]] = []
-        pieces: list[str] = []
-        start, choice = 0, None
+        pieces = [""]
+        start, end = 0, longest[0]
         while start < len(word):
-            lengths = options[start]
-            if not lengths or lengths[0] != 1:
-                lengths.insert(0, 1)
-            before = pieces[-1] if pieces else ""
-            choice = len(lengths) - 1 if choice is None else choice
-            while choice >= 0:
-                end = start + lengths[choice]
-                if not failed[end] and self._is_stable(before, word[start:end]):
-                    break
-                choice -= 1
-            if choice >= 0:
-                taken.append((start, choice))
-                pieces.append(word[start:end])
-                start, choice = end, None
-            else:
+            piece = word[start:end]
+            if not failed[end] and (piece in scores or end == start + 1):
+                pair = pieces[-1], piece
+                fits = stable.get(pair)
+                if fits is None:
+                    if len(stable) >= REMEMBERED:
+                        stable.clear()
+                    fits = stable[pair] = self._is_stable(*pair)
+                if fits:
+                    pieces.append(piece)
+                    start = end
+                    end += longest[end] if end < len(word) else 0
+                    continue
+            end -= 1
+            while end == start:
                 failed[start] = 1
-                start, choice = taken.pop()
-                choice -= 1
-                pieces.pop()
-        return pieces
+                end = start - 1
+                start -= len(pieces.pop())
+        return pieces[1:]
 
     def _packed(self, word: str) -> bytes:
         """The ids of one word as packed 32-bit numbers."""
