@@ -82,7 +82,7 @@ def letter_runs_of(text: Column | str) -> Column:
 
 def word_count_of(text: Column | str) -> Column:
     """Number of words in a text; 0 for null text."""
-    return F.coalesce(F.size(words_of(text)), F.lit(0)).cast("long")
+    return F.coalesce(F.array_size(words_of(text)), F.lit(0)).cast("long")
 
 
 def letter_count_of(text: Column | str) -> Column:

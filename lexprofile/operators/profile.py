@@ -24,9 +24,9 @@ from lexprofile.operators.frequency import (
 from lexprofile.operators.ranking import null_safe_join, rank_small_terms, rank_terms
 
 
-def ranked_words(df: DataFrame, keys: Sequence[str] = (), text: str = "text", prefix_len: int = 2) -> DataFrame:
+def ranked_words(df: DataFrame, keys: Sequence[str] = (), text: str = "text") -> DataFrame:
     """(keys..., rank, word, frequency, n_terms) with exact distributed ranks."""
-    return rank_terms(word_frequency(df, keys, text), keys, term="word", prefix_len=prefix_len)
+    return rank_terms(word_frequency(df, keys, text), keys, term="word")
 
 
 def ranked_letters(df: DataFrame, keys: Sequence[str] = (), text: str = "text") -> DataFrame:
@@ -34,15 +34,15 @@ def ranked_letters(df: DataFrame, keys: Sequence[str] = (), text: str = "text")
     return rank_small_terms(letter_frequency(df, keys, text), keys, term="letter")
 
 
-def ranked_terms(df: DataFrame, keys: Sequence[str] = (), text: str = "text", prefix_len: int = 2) -> DataFrame:
+def ranked_terms(df: DataFrame, keys: Sequence[str] = (), text: str = "text") -> DataFrame:
     """Both rankings in one table: (keys..., unit, term, frequency, rank, n_terms)."""
     freq = term_frequency(df, keys, text)
-    return rank_terms(freq, [*keys, "unit"], term="term", prefix_len=prefix_len)
+    return rank_terms(freq, [*keys, "unit"], term="term")
 
 
-def band_profile(df: DataFrame, keys: Sequence[str] = (), text: str = "text", prefix_len: int = 2) -> DataFrame:
+def band_profile(df: DataFrame, keys: Sequence[str] = (), text: str = "text") -> DataFrame:
     """(keys..., unit, band, rank, term, frequency): the six bands of every group."""
-    ranked = ranked_terms(df, keys, text, prefix_len)
+    ranked = ranked_terms(df, keys, text)
     return cut_bands(ranked).select(*keys, "unit", "band", "rank", "term", "frequency")
 
 

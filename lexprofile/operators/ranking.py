@@ -9,32 +9,23 @@ holding a large share of the data becomes one huge task.
 
 ``rank_terms`` computes the same numbers in a distributed way:
 
-1. Each term falls into a bucket ``(keys..., frequency, prefix)`` where
-   ``prefix`` is the term's first ``prefix_len`` characters.  Ordering
-   buckets by (frequency desc, prefix asc) preserves the global order,
-   because truncating strings keeps their relative order.
-2. A hash aggregate counts the terms per bucket; the bucket table is small
-   (at most one row per distinct frequency and prefix of each group).
-3. A running sum over the bucket table, partitioned by the grouping keys,
-   gives every bucket the number of terms ranked before it.
-4. One marker row per bucket carries its offset into a window over the
-   bucket's terms, which numbers them after the marker; offset plus number
-   is the rank.  Buckets are many and bounded in size, so the window is
-   spread over many tasks, and no join is needed.
-
-Nothing depends on sampling, partition ids or input order, so a recomputed
-task after an executor loss produces the same ranks.
+1. The terms are range-partitioned by (keys, frequency descending, term).
+   Spark chooses the borders from a sample so that parts are about equal in
+   size, however many terms share a frequency or a beginning.
+2. Each row is stored with the number of its part, so later steps agree on
+   the parts even when an executor is lost.
+3. A running sum over the counts of (keys, part), one row for each part that
+   a group touches, tells how many terms of the group rank before the part.
+4. A window numbers the terms within each part; the sum is added.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexprofile.session import stage_table
-
 
 def null_safe_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
@@ -57,60 +48,35 @@ def null_safe_join(
     return joined.drop(*[f"__r_{c}" for c in on])
 
 
+def in_ranked_parts(freq: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Range-partition rows by ``order`` and add the number of each row's part as ``_part``."""
+    return freq.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+
+
 def rank_terms(
-    freq: DataFrame,
-    keys: Sequence[str] = (),
-    term: str = "term",
-    prefix_len: int = 2,
-    size_col: str = "n_terms",
-    stage: bool = True,
+    freq: DataFrame, keys: Sequence[str] = (), term: str = "term", size_col: str = "n_terms"
 ) -> DataFrame:
     """Add ``rank`` (long) and the group's distinct-term count ``size_col``.
 
     ``freq`` holds one row per (keys..., term) with a ``frequency`` column.
-    The ranking reads it twice (bucket counts and terms); with ``stage`` it
-    is first written once as a table under the session's shared checkpoint
-    folder, so the work that produced it is not repeated.
-    The bucket offsets reach the terms without a join: one marker row per
-    bucket, carrying its offset, is unioned with the terms, and a window over
-    each bucket (marker first) hands the offset to every term while numbering
-    them.  Null grouping keys form their own group, as in any window.
+    It is checkpointed once; Spark removes the files when the result is no
+    longer used if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    Null grouping keys form their own group, as in any window.
     """
     keys = list(keys)
-    if stage:
-        freq = stage_table(freq, "term-frequency")
-    bucket = [*keys, "frequency", "_prefix"]
-    bucketed = freq.withColumn("_prefix", F.substring(F.col(term), 1, prefix_len))
-    buckets = bucketed.groupBy(*bucket).agg(F.count(F.lit(1)).alias("_size"))
-    before = (
-        Window.partitionBy(*keys)
-        .orderBy(F.desc("frequency"), F.asc("_prefix"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    whole = Window.partitionBy(*keys)
-    markers = buckets.select(
-        *bucket,
-        (F.sum("_size").over(before) - F.col("_size")).alias("_offset"),
-        F.sum("_size").over(whole).alias("_n"),
-        F.lit(0).alias("_kind"),
-    )
-    rows = bucketed.withColumn("_kind", F.lit(1))
-    both = rows.unionByName(markers, allowMissingColumns=True)
-    within = (
-        Window.partitionBy(*bucket)
-        .orderBy(F.asc("_kind"), F.asc(term))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    order = [F.desc("frequency"), F.asc(term)]
+    stored = in_ranked_parts(freq, [*keys, *order]).checkpoint()
+    part = [*keys, "_part"]
+    group = Window.partitionBy(*keys)
+    earlier = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = stored.groupBy(*part).agg(F.count(F.lit(1)).alias("_size")).select(
+        *part,
+        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_size").over(group).alias(size_col),
     )
-    ranked = both.select(
-        "*",
-        F.first("_offset", ignorenulls=True).over(within).alias("_o"),
-        F.first("_n", ignorenulls=True).over(within).alias("_nn"),
-        F.row_number().over(within).alias("_rn"),
-    ).where(F.col("_kind") == 1)
-    return ranked.select(
-        *freq.columns,
-        (F.col("_o") + F.col("_rn") - 1).cast("long").alias("rank"),
-        F.col("_nn").cast("long").alias(size_col),
+    numbered = stored.withColumn("_n", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
+    return null_safe_join(numbered, parts, part).select(
+        *freq.columns, (F.col("_before") + F.col("_n")).alias("rank"), size_col
     )
 
 

@@ -3,10 +3,10 @@
 * Vocabulary sizes per bucket or version: HyperLogLog++ sketches
   (``approx_count_distinct``) merged per group; no shuffle of words, and the
   line de-duplication is skipped because a repeated line adds no new word.
-* Heavy-hitter words: a Misra-Gries summary of at most ``k`` counters per
-  task, merged by summing.  Each summary under-counts a word by at most
-  T_task / (k + 1), so the merged estimate is within T / (k + 1) of the exact
-  frequency, whatever the data size; only k rows per task are shuffled.
+* Heavy-hitter words: Spark's frequent-items sketches, which track a fixed
+  number of words and overestimate each by at most ``ITEMS_ERROR`` / that
+  number of all words, whatever the data size.  The tasks' sketches are merged
+  in groups first; the word total comes from the same pass.
 * Line-length quantiles per bucket: Spark's ``percentile_approx`` sketch,
   which returns lengths of actual lines.
 """
@@ -14,24 +14,24 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lexprofile.functions.text import words_of
 from lexprofile.operators.frequency import word_occurrences
-from lexprofile.sources.tables import lines_with_bucket, read_lines, read_objects, read_table, spread
+from lexprofile.sources.tables import lines_with_bucket, read_lines, read_objects, read_table
 
 # HLL++ relative standard deviation: 1 % keeps a 5 % bound at five sigma.
 DISTINCT_RSD = 0.01
+# Largest error of a frequent-items sketch, as a share of all items, times the items that it tracks.
+ITEMS_ERROR = 3.5
+SKETCH_GROUPS = 1000
 
 
 def approx_distinct_words_by_bucket(spark: SparkSession, folder: str) -> DataFrame:
     """(bucket_id, distinct_words_est) for every bucket with lines."""
-    lines = spread(read_table(spark, folder, "text_lines", ("version_id", "text")))
+    lines = read_table(spark, folder, "text_lines", ("version_id", "text"))
     with_bucket = lines_with_bucket(lines, read_objects(spark, folder, ("version_id", "bucket_id")))
     occ = with_bucket.select("bucket_id", F.explode_outer(words_of("text")).alias("word"))
     return occ.groupBy("bucket_id").agg(
@@ -41,33 +41,13 @@ def approx_distinct_words_by_bucket(spark: SparkSession, folder: str) -> DataFra
 
 def approx_distinct_words_by_version(spark: SparkSession, folder: str) -> DataFrame:
     """(version_id, distinct_words_est) for every version with lines (0 without words)."""
-    lines = spread(read_table(spark, folder, "text_lines", ("version_id", "text")))
+    lines = read_table(spark, folder, "text_lines", ("version_id", "text"))
     occ = lines.select("version_id", F.explode_outer(words_of("text")).alias("word"))
     return occ.groupBy("version_id").agg(
         F.approx_count_distinct("word", DISTINCT_RSD).cast("long").alias("distinct_words_est")
     )
 
 
-def misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of one task's words, at most ``k`` counters.
-
-    Each Arrow batch is counted exactly (vectorised ``value_counts``) and
-    merged into the summary; when it holds more than ``k`` words, the
-    (k+1)-th largest count is subtracted from all and non-positive counters
-    are dropped.  The summary under-counts any word by at most
-    (task's words) / (k + 1).
-    """
-    summary = pd.Series(dtype="int64")
-    for batch in batches:
-        counts = batch["word"].value_counts()
-        summary = summary.add(counts, fill_value=0).astype("int64")
-        if len(summary) > k:
-            cut = summary.nlargest(k + 1).iloc[-1]
-            summary = summary - cut
-            summary = summary[summary > 0]
-    yield pd.DataFrame({"word": summary.index.astype(str), "count": summary.values.astype("int64")})
-
-
 def approx_frequent_words(
     spark: SparkSession, folder: str, support: float = 0.001, error: float = 0.0001
 ) -> DataFrame:
@@ -77,16 +57,18 @@ def approx_frequent_words(
     exact frequency, every word at or above ``support`` * T is returned and
     none below (``support`` - ``error``) * T.
     """
-    k = math.ceil(1.0 / error)
-    lines = read_lines(spark, folder, ("line_id", "text"))
-    occ = word_occurrences(lines)
-    schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
-    summaries = occ.mapInPandas(lambda it: misra_gries(it, k), schema)
-    merged = summaries.groupBy("word").agg(F.sum("count").alias("frequency_est"))
-    total = occ.agg(F.count(F.lit(1)).alias("_total"))
-    joined = merged.withColumn("_k", F.lit(1)).join(F.broadcast(total.withColumn("_k", F.lit(1))), "_k")
-    return joined.where(F.col("frequency_est") >= F.lit(support - error) * F.col("_total")).select(
-        "word", F.col("frequency_est").cast("long").alias("frequency_est")
+    most_words, tracked = math.ceil(1 / (support - error)), math.ceil(ITEMS_ERROR / error)
+    words = word_occurrences(read_lines(spark, folder, ("line_id", "text")))
+    sketches = words.groupBy(F.spark_partition_id() % SKETCH_GROUPS).agg(
+        F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"), F.count(F.lit(1)).alias("n")
+    )
+    merged = sketches.agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("total")
+    )
+    return (
+        merged.select("total", F.expr(f"inline(approx_top_k_estimate(sketch, {most_words}))"))
+        .where(F.col("count") >= support * F.col("total"))
+        .select(F.col("item").alias("word"), F.col("count").alias("frequency_est"))
     )
 
 

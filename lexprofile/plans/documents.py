@@ -32,9 +32,13 @@ def documents_source_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _sizes_by_source(occurrences: DataFrame, term: str, prefix: str) -> DataFrame:
-    """Distinct and total counts per source and over all sources, from one aggregate."""
-    per_term = occurrences.groupingSets([["source", term], [term]], "source", term).agg(
-        F.count(F.lit(1)).alias("frequency"), F.grouping("source").alias("_all")
+    """Distinct and total counts per source and over all sources.
+
+    Terms are counted per source first, so that only counts are doubled for the total.
+    """
+    per_source = occurrences.groupBy("source", term).agg(F.count(F.lit(1)).alias("n"))
+    per_term = per_source.groupingSets([["source", term], [term]], "source", term).agg(
+        F.sum("n").alias("frequency"), F.grouping("source").alias("_all")
     )
     return per_term.groupBy("source", "_all").agg(
         F.count(F.lit(1)).alias(f"distinct_{prefix}"),

@@ -2,19 +2,20 @@
 
 The original job profiled one file per run.  Here every group is profiled as
 if it were alone, in one distributed plan: the grouping columns are added to
-every aggregate, ranking window and join.  Rankings use the bucketed
-distributed rank (``operators.ranking``), so a group holding a large share
+every aggregate, ranking window and join.  Rankings use the range-partitioned
+rank (``operators.ranking``), so a group holding a large share
 of the lines (one version holds about a tenth of all lines) is spread over
 many tasks rather than sorted in one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexprofile.functions.text import tidy_label, utc_day
 from lexprofile.operators.bands import threshold_columns
+from lexprofile.operators.frequency import word_frequency
 from lexprofile.operators.profile import (
     band_profile,
     group_sizes,
@@ -58,8 +59,11 @@ def letter_rank_by_bucket(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_words_by_bucket(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """(bucket_id, rank, word, frequency): the ``k`` most frequent words of each bucket."""
-    ranked = ranked_words(_bucket_lines(spark, folder), ["bucket_id"])
-    return ranked.where(F.col("rank") <= k).select("bucket_id", "rank", "word", "frequency")
+    counts = word_frequency(_bucket_lines(spark, folder), ["bucket_id"])
+    best = Window.partitionBy("bucket_id").orderBy(F.desc("frequency"), "word")
+    # Spark keeps only the first k of each bucket in every task before it moves them.
+    ranked = counts.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("bucket_id", F.col("rank").cast("long").alias("rank"), "word", "frequency")
 
 
 def bucket_band_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,9 +2,8 @@
 
 These expose what the profiler counts, line by line, so a reader can check
 the tokenizer on real text.  They are narrow transformations of the
-de-duplicated lines (one ``posexplode`` each); only ``line_letter_counts``
-aggregates, and its grouping on (line_id, letter) reuses the line_id hash
-partitioning of the de-duplication, so it adds no shuffle.
+de-duplicated lines (one ``explode`` each); letters are counted within
+their row, so removing repeated lines is the only shuffle.
 """
 
 from __future__ import annotations
@@ -53,8 +52,10 @@ def letter_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_letter_counts(spark: SparkSession, folder: str) -> DataFrame:
     """(line_id, letter, frequency): how often each letter occurs in each line."""
-    letters = _lines(spark, folder).select("line_id", F.explode(letters_of("text")).alias("letter"))
-    return letters.groupBy("line_id", "letter").agg(F.count(F.lit(1)).alias("frequency"))
+    found = _lines(spark, folder).select("line_id", letters_of("text").alias("letters"))
+    each = found.select("line_id", "letters", F.explode(F.array_distinct("letters")).alias("letter"))
+    rest = F.array_remove("letters", F.col("letter"))
+    return each.select("line_id", "letter", (F.size("letters") - F.size(rest)).cast("long").alias("frequency"))
 
 
 LINE_TOKENS_SQL = (

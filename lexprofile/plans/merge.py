@@ -1,101 +1,91 @@
-"""Daily merge of newly ingested lines into a stored word table.
+"""Merge newly ingested lines into a stored word table.
 
-The stored table is partitioned by UTC day of ingestion: each day holds its
-per-word (frequency, first_seen_at, last_seen_at) and the line ids applied
-to it.  A merge skips line ids applied before and rewrites the partitions of
-the days it touches as their earlier rows combined with the new lines, so
-merging a day again changes nothing.  The word table is the aggregate of the log (sum, min,
-max), which is what merging the days one after another in day order gives.
+The store is a table keyed by word, with each word's frequency and first and
+last sighting, and the line ids that every merge applied.  A merge skips lines
+applied before, so merging a day again, or days in any order, gives the same
+table.
 
-Many days can be merged in one run: every day is still its own batch and
-partition, written by one distributed job.
+A merge that stops half-way loses nothing.  It writes its line ids under its
+own number and the new word table beside the current one, and counts only once
+its number is published, the last thing it writes.  A rerun takes the same
+number and replaces what the stopped merge left.  One merge runs at a time.
 """
 
 from __future__ import annotations
 
-import uuid
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexprofile.functions.text import utc_day
 from lexprofile.operators.frequency import word_occurrences
 from lexprofile.session import run_folder
 from lexprofile.sources.tables import read_lines
 
+WORD_TABLE = "word string, frequency long, first_seen_at timestamp, last_seen_at timestamp"
+
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def last_merge(spark: SparkSession, store_dir: str) -> int:
+    """Number of the last complete merge; 0 when the store does not exist yet."""
     try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
-def merge_days(spark: SparkSession, lines: DataFrame, store_dir: str, id_files_per_day: int = 1) -> None:
-    """Merge lines into the stored table under ``store_dir``, one partition per UTC day.
-
-    ``lines`` holds (line_id, text, ingested_at).  Only line ids not applied
-    before are merged; each affected day's partition is rewritten as its
-    earlier rows combined with the new lines, so merging the same lines
-    again, or a day in several parts, gives the same table.  When a store
-    exists, the combined rows are first written to a staging folder, so the
-    final writes read the staged copy and not the partitions they replace.
-    ``id_files_per_day`` spreads a day's applied line ids over that many
-    files (and tasks).
+        published = spark.read.schema("merge_no long").parquet(f"{store_dir}/published")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+    return published.agg(F.max("merge_no")).first()[0] or 0
+
+
+def _publish(spark: SparkSession, store_dir: str, merge_no: int) -> None:
+    number = spark.range(merge_no, merge_no + 1, numPartitions=1).toDF("merge_no")
+    number.write.mode("append").parquet(f"{store_dir}/published")
+
+
+def _words_dir(store_dir: str, merge_no: int) -> str:
+    """The current word table and the next one take turns in two folders."""
+    return f"{store_dir}/words-{merge_no % 2}"
+
+
+def merge_lines(spark: SparkSession, lines: DataFrame, store_dir: str) -> None:
+    """Merge ``lines`` (line_id, text, ingested_at) into the store under ``store_dir``.
+
+    Lines without an id of their own cannot be told apart and are passed over.
     """
-    root = store_dir.rstrip("/")
-    applied_dir, words_dir = f"{root}/applied", f"{root}/words"
-    new = lines.select("line_id", "text", "ingested_at").distinct().withColumn("day", utc_day("ingested_at"))
-    have_store = _exists(spark, applied_dir)
-    if have_store:
-        new = new.join(spark.read.parquet(applied_dir).select("line_id"), "line_id", "left_anti")
-    fresh = word_occurrences(new, ["day", "ingested_at"]).groupBy("day", "word").agg(
-        F.count(F.lit(1)).alias("frequency"),
-        F.min("ingested_at").alias("first_seen_at"),
-        F.max("ingested_at").alias("last_seen_at"),
+    store = store_dir.rstrip("/")
+    done = last_merge(spark, store)
+    new = lines.select("line_id", "text", "ingested_at").where("line_id is not null").distinct()
+    if done:
+        applied = spark.read.parquet(*(f"{store}/applied/merge-{n}" for n in range(1, done + 1)))
+        new = new.join(applied, "line_id", "left_anti")
+    ids_dir = f"{store}/applied/merge-{done + 1}"
+    new.select("line_id").distinct().write.mode("overwrite").parquet(ids_dir)
+    if spark.read.schema("line_id long").parquet(ids_dir).isEmpty():
+        return
+    words = word_occurrences(new, ["ingested_at"]).select(
+        "word", F.lit(1).alias("frequency"), F.col("ingested_at").alias("first"), F.col("ingested_at").alias("last")
     )
-    ids = new.select("day", "line_id")
-    if have_store:
-        # The final writes replace partitions this plan reads (the anti-join
-        # and the earlier rows), so everything they write is staged first.
-        run = f"{root}/staging/run={uuid.uuid4().hex}"
-        ids.write.parquet(f"{run}/new_ids")
-        ids = spark.read.parquet(f"{run}/new_ids")
-        days = ids.select("day").distinct()
-        earlier_words = spark.read.parquet(words_dir).join(days, "day", "left_semi")
-        fresh = fresh.unionByName(earlier_words.select(*fresh.columns)).groupBy("day", "word").agg(
-            F.sum("frequency").alias("frequency"),
-            F.min("first_seen_at").alias("first_seen_at"),
-            F.max("last_seen_at").alias("last_seen_at"),
-        )
-        earlier_ids = spark.read.parquet(applied_dir).join(days, "day", "left_semi")
-        ids = ids.unionByName(earlier_ids.select("day", "line_id"))
-        fresh.write.parquet(f"{run}/words")
-        fresh = spark.read.parquet(f"{run}/words")
-        ids.write.parquet(f"{run}/applied")
-        ids = spark.read.parquet(f"{run}/applied")
-    opts = {"partitionOverwriteMode": "dynamic"}
-    spread_ids = F.pmod(F.xxhash64("line_id"), F.lit(id_files_per_day))
-    ids.repartition("day", spread_ids).write.mode("overwrite").options(**opts).partitionBy("day").parquet(applied_dir)
-    fresh.repartition("day").write.mode("overwrite").options(**opts).partitionBy("day").parquet(words_dir)
+    if done:
+        words = words.union(spark.read.schema(WORD_TABLE).parquet(_words_dir(store, done)))
+    words.groupBy("word").agg(
+        F.sum("frequency").alias("frequency"),
+        F.min("first").alias("first_seen_at"),
+        F.max("last").alias("last_seen_at"),
+    ).write.mode("overwrite").parquet(_words_dir(store, done + 1))
+    _publish(spark, store, done + 1)
 
 
 def read_word_table(spark: SparkSession, store_dir: str) -> DataFrame:
     """(word, frequency, first_seen_at, last_seen_at) of everything merged so far."""
-    log = spark.read.parquet(f"{store_dir.rstrip('/')}/words")
-    return log.groupBy("word").agg(
-        F.sum("frequency").cast("long").alias("frequency"),
-        F.min("first_seen_at").alias("first_seen_at"),
-        F.max("last_seen_at").alias("last_seen_at"),
-    )
+    store = store_dir.rstrip("/")
+    done = last_merge(spark, store)
+    if not done:
+        return spark.createDataFrame([], WORD_TABLE)
+    return spark.read.schema(WORD_TABLE).parquet(_words_dir(store, done))
 
 
 def incremental_frequency_merge(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
     """Merge every day of ``text_lines`` into a fresh stored table and return the word table."""
     store = store_dir or run_folder(spark, "word-merge")
-    lines = read_lines(spark, folder, ("line_id", "text", "ingested_at"), dedupe=False)
-    merge_days(spark, lines, store)
+    merge_lines(spark, read_lines(spark, folder, ("line_id", "text", "ingested_at"), dedupe=False), store)
     return read_word_table(spark, store)
 
 

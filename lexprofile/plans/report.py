@@ -32,7 +32,8 @@ from lexprofile.operators.bands import (
 )
 from lexprofile.operators.profile import ranked_terms
 from lexprofile.operators.ranking import null_safe_join
-from lexprofile.session import run_folder, stage_table
+from lexprofile.session import run_folder
+from lexprofile.sources.files import text_line_scan, text_line_scan_with_path
 from lexprofile.sources.tables import current_versions, read_buckets, read_lines, read_objects
 
 RULE = "-" * 93
@@ -66,17 +67,15 @@ def profile_for_report(
     bounds (keys..., unit, band, lo, hi, n_terms, lo_eff)
     sizes  (keys..., total_words, distinct_words, total_letters, distinct_letters)
 
-    The ranking is computed once and written as a table under the session's
-    shared checkpoint folder; the statistics, bounds and band rows all read that
-    copy, so the rendering steps do not recompute the ranking.  ``groups``
-    lists the groups to report (by default those present in ``lines``);
+    The term counts are checkpointed once, by the ranking; statistics, bounds
+    and band rows all start from that copy.  ``groups`` lists the groups to report (by default those present in ``lines``);
     groups without terms get zero counts and empty bands.
 
     With ``cap_rare_letters_at_vocabulary`` the rare letter band is also cut
     at the distinct word count, as the original job printed it.
     """
     keys = list(keys)
-    ranked = stage_table(ranked_terms(lines, keys), "ranked-terms")
+    ranked = ranked_terms(lines, keys)
     per_group = (ranked.groupBy(*keys) if keys else ranked.groupBy()).agg(
         *[
             F.sum(F.when(F.col("unit") == u, value).otherwise(0)).cast("long").alias(name)
@@ -310,10 +309,9 @@ def corpus_report(
 def write_report(report: DataFrame, path: str) -> None:
     """Write one report as text to the folder ``path``, replacing an earlier one.
 
-    The lines are sorted by ``line_no`` into a single ordered part file; a
-    report holds 57 lines plus its band rows.
+    The part files, taken in the order of their names, form the report.
     """
-    report.orderBy("line_no").coalesce(1).select("line").write.mode("overwrite").text(path)
+    report.orderBy("line_no").select("line").write.mode("overwrite").text(path)
 
 
 def write_reports(report: DataFrame, root: str, keys: Sequence[str]) -> None:
@@ -335,6 +333,43 @@ def write_reports(report: DataFrame, root: str, keys: Sequence[str]) -> None:
     )
 
 
+def text_file_report(
+    spark: SparkSession,
+    path: str,
+    out_dir: str,
+    title: str | None = None,
+    cap_rare_letters_at_vocabulary: bool = False,
+) -> DataFrame:
+    """Profile the text file ``path``, write the report as ``<out_dir>/output-<name>`` and return its lines.
+
+    The title is the path unless another is given.
+    """
+    report = corpus_report(text_line_scan(spark, path), title or path, cap_rare_letters_at_vocabulary)
+    name = path.rstrip("/").rpartition("/")[2]
+    write_report(report, f"{out_dir.rstrip('/')}/output-{name}")
+    return report
+
+
+def text_folder_reports(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Profile every text file under ``path`` in one run, with one report for each.
+
+    A report is written as ``<out_dir>/folder=<folder>/report=output-<name>``.
+    Files without any line get none.  Returns (folder, report, line) of all
+    reports.
+    """
+    keys = ["folder", "report"]
+    lines = text_line_scan_with_path(spark, path).withColumns(
+        {
+            "folder": F.regexp_extract("file_path", "(?s)(.*)/", 1),
+            "report": F.concat(F.lit("output-"), "file_name"),
+        }
+    )
+    bands, bounds, sizes = profile_for_report(lines, keys)
+    titles = lines.select(*keys, F.col("file_path").alias("title")).distinct()
+    write_reports(render_report(bands, bounds, sizes, titles, keys), out_dir, keys)
+    return spark.read.text(out_dir).select(*keys, F.col("value").alias("line"))
+
+
 # Queries.
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 import pytest
 
 from lexprofile.plans import approx
@@ -60,18 +59,6 @@ def test_frequent_words_bounds(spark, scale):
     assert all(abs(got[w] - exact[w]) <= 0.0001 * total for w in got)
 
 
-def test_misra_gries_bound_on_skewed_stream():
-    # A made-up stream: one hot word and a long tail of distinct words.
-    words = ["hot"] * 500 + [f"w{i}" for i in range(2000)] + ["warm"] * 50
-    batches = [pd.DataFrame({"word": words[i : i + 97]}) for i in range(0, len(words), 97)]
-    (summary,) = list(approx.misra_gries(iter(batches), k=100))
-    est = dict(zip(summary["word"], summary["count"]))
-    n = len(words)
-    assert len(est) <= 100
-    assert 500 - n / 101 <= est["hot"] <= 500
-    assert est.get("warm", 0) >= 50 - n / 101
-
-
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_line_length_quantiles_rank_error(spark, scale):
     folder = data_dir(scale)

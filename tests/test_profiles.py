@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lexprofile.operators.bands import band_bounds
 from lexprofile.operators.profile import band_profile, corpus_sizes, group_sizes, ranked_words
-from lexprofile.operators.ranking import rank_small_terms, rank_terms
+from lexprofile.operators.ranking import in_ranked_parts, rank_small_terms, rank_terms
 
 # (N, popular_max, common_min, common_max, rare_min, band rows popular / common / rare)
 THRESHOLDS = [
@@ -46,16 +46,32 @@ def _freq(spark, pairs, keys=()):
 
 def test_rank_ties_alphabetical_and_dense_numbering(spark):
     freq = _freq(spark, [("b", 3), ("a", 3), ("ab", 3), ("c", 1), ("aa", 5), ("z", 1)])
-    got = [(r.rank, r.term) for r in rank_terms(freq, prefix_len=1).orderBy("rank").collect()]
+    got = [(r.rank, r.term) for r in rank_terms(freq).orderBy("rank").collect()]
     assert got == [(1, "aa"), (2, "a"), (3, "ab"), (4, "b"), (5, "c"), (6, "z")]
 
 
-@pytest.mark.parametrize("prefix_len", [1, 2, 3])
-def test_distributed_rank_equals_plain_window(spark, prefix_len):
+@pytest.fixture
+def whole_partitions(spark):
+    """Small partitions stay as they are, as large ones do."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_words_alike_in_frequency_and_beginning_are_ranked_in_many_parts(spark, whole_partitions):
+    freq = spark.range(20_000).select(F.format_string("same%06d", "id").alias("term"), F.lit(1).alias("frequency"))
+    sizes = [r["count"] for r in in_ranked_parts(freq, ["frequency", "term"]).groupBy("_part").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * 20_000 / 8
+    ranked = rank_terms(freq)
+    assert ranked.count() == 20_000
+    assert ranked.where("rank <> cast(substring(term, 5) as int) + 1 or n_terms <> 20000").isEmpty()
+
+
+def test_distributed_rank_equals_plain_window(spark, whole_partitions):
     # A made-up vocabulary with many ties and two groups.
     rows = [(g, f"{chr(97 + i % 7)}{chr(97 + (i * 3) % 11)}{i}", (i * 7) % 5 + 1) for g in ("x", "y") for i in range(300)]
     freq = spark.createDataFrame(rows, "g string, term string, frequency long").repartition(7)
-    a = {(r.g, r.term): r.rank for r in rank_terms(freq, ["g"], prefix_len=prefix_len).collect()}
+    a = {(r.g, r.term): r.rank for r in rank_terms(freq, ["g"]).collect()}
     b = {(r.g, r.term): r.rank for r in rank_small_terms(freq, ["g"]).collect()}
     assert a == b
     for g in ("x", "y"):

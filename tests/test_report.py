@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+
+import pytest
 from pyspark.sql import Row
 
 from lexprofile.plans import report
@@ -196,3 +200,53 @@ def test_all_object_reports_match_single_reports(spark, scratch_dir):
                 .orderBy("line_no").collect()]
         written = got.where((got.bucket_name == bucket) & (got.report == f"output-{key}"))
         assert [r.line for r in written.collect()] == want
+
+
+def _part_files(folder):
+    """The lines of a written report: its part files in the order of their names."""
+    lines = []
+    for name in sorted(n for n in os.listdir(folder) if n.startswith("part-")):
+        with open(os.path.join(folder, name), encoding="utf-8") as file:
+            lines += file.read().splitlines()
+    return lines
+
+
+def test_text_file_to_report(spark, scratch_dir):
+    folder = tempfile.mkdtemp(dir=scratch_dir)
+    with open(f"{folder}/sample-e.txt", "w") as file:
+        file.write("\n".join(SAMPLE_LINES))
+    report.text_file_report(spark, f"{folder}/sample-e.txt", f"{folder}/out", "sample-e.txt", True)
+    assert _part_files(f"{folder}/out/output-sample-e.txt") == EXPECTED_CAPPED.split("\n")
+
+
+def test_text_folder_to_reports(spark, scratch_dir):
+    folder = tempfile.mkdtemp(dir=scratch_dir)
+    texts = {"a b.txt": "one two two", "deep/a b.txt": "three", "c+d.txt": "r2d2"}
+    os.mkdir(f"{folder}/deep")
+    for name, text in texts.items():
+        with open(f"{folder}/{name}", "w") as file:
+            file.write(text)
+    out = tempfile.mkdtemp(dir=scratch_dir)
+    found = report.text_folder_reports(spark, folder, out).collect()
+    for name, text in texts.items():
+        sub, _, last = f"{folder}/{name}".rpartition("/")
+        got = [r.line for r in found if r.folder.endswith(sub) and r.report == f"output-{last}"]
+        assert got == _render(spark, [text], False, f"file:{sub}/{last}")
+
+
+def test_object_profile_of_live_missing_and_deleted_objects(spark, scratch_dir):
+    root = tempfile.mkdtemp(prefix="store-", dir=scratch_dir)
+    objects = [(10, 1, "a.txt", 1, False), (11, 1, "a.txt", 2, False), (20, 1, "gone.txt", 1, True)]
+    lines = [(1, 10, 1, "old old old"), (2, 11, 1, "the cat and the hat"), (2, 11, 1, "the cat and the hat")]
+    _write_store(spark, root, objects, lines)
+    want = {("word", "popular", 1, "the", 2), ("word", "common", 2, "and", 1), ("word", "rare", 4, "hat", 1)}
+    bands = report.object_band_profile(spark, root, "notes-a", "a.txt").where("unit = 'word'").collect()
+    assert want <= {(r.unit, r.band, r["rank"], r.term, r.frequency) for r in bands}
+    assert not any(r.term == "old" for r in bands)
+    written = report.object_frequency_report(spark, root, "notes-a", "a.txt", f"{root}/out")
+    lines_of_report = [r.line for r in written.orderBy("line_no").collect()]
+    assert lines_of_report == _render(spark, ["the cat and the hat"], False, "s3a://notes-a/a.txt")
+    assert _part_files(f"{root}/out/notes-a/output-a.txt") == lines_of_report
+    for key in ("gone.txt", "never.txt"):
+        with pytest.raises(LookupError):
+            report.object_band_profile(spark, root, "notes-a", key)

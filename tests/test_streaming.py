@@ -12,7 +12,10 @@ from lexprofile import words_of
 from lexprofile.operators.frequency import letter_frequency, word_frequency
 from lexprofile.operators.profile import band_profile
 from lexprofile.plans.inventory import normalize_lines
-from lexprofile.plans.merge import merge_days, read_word_table
+from lexprofile.plans import merge
+from lexprofile.plans.merge import merge_lines, read_word_table
+from lexprofile.plans.streams import watermark_word_counts
+from lexprofile.plans.timeline import hourly_word_counts
 from lexprofile.sources.tables import distinct_lines, read_table
 from lexprofile.streaming.bands import read_version_bands, run_version_band_stream
 from lexprofile.streaming.frequency import read_running_table, run_frequency_stream
@@ -95,14 +98,68 @@ def test_daily_merge_is_idempotent_and_order_free(spark):
     cut = lines.agg(F.percentile_approx(F.unix_micros("ingested_at"), 0.5)).first()[0]
     early = lines.where(F.unix_micros("ingested_at") < cut)
     late = lines.where(F.unix_micros("ingested_at") >= cut)
-    merge_days(spark, late, store)
-    merge_days(spark, early, store)
-    merge_days(spark, early, store)
-    got = read_word_table(spark, store)
+    for part in (late, early, early):
+        merge_lines(spark, part, store)
+    assert merge.last_merge(spark, store) == 2
+    assert _rows(read_word_table(spark, store)) == _rows(_word_table(lines))
+
+
+@pytest.mark.parametrize("merged_before", [False, True])
+def test_merge_stopped_before_it_is_published_loses_nothing(spark, monkeypatch, merged_before):
+    lines = read_table(spark, data_dir("odd"), "text_lines", ("line_id", "text", "ingested_at"))
+    first = lines.where("line_id % 3 = 0")
+    store = tempfile.mkdtemp(prefix="merge-")
+    if merged_before:
+        merge_lines(spark, first, store)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(merge, "_publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            merge_lines(spark, lines, store)
+    assert _rows(read_word_table(spark, store)) == (_rows(_word_table(first)) if merged_before else [])
+    merge_lines(spark, lines, store)
+    assert _rows(read_word_table(spark, store)) == _rows(_word_table(lines))
+
+
+def test_merge_fails_when_its_store_cannot_be_read(spark):
+    store = tempfile.mkdtemp(prefix="merge-")
+    os.mkdir(f"{store}/published")
+    with open(f"{store}/published/part-0.parquet", "w") as file:
+        file.write("not a table")
+    lines = spark.createDataFrame([(1, "a", None)], "line_id long, text string, ingested_at timestamp")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        merge_lines(spark, lines, store)
+
+
+def _word_table(lines):
     occ = distinct_lines(lines).select("ingested_at", F.explode(words_of("text")).alias("word"))
-    want = occ.groupBy("word").agg(
+    return occ.groupBy("word").agg(
         F.count(F.lit(1)).alias("frequency"),
         F.min("ingested_at").alias("first_seen_at"),
         F.max("ingested_at").alias("last_seen_at"),
     )
-    assert _rows(got) == _rows(want)
+
+
+def test_stored_bands_do_not_grow_with_the_number_of_batches(spark, split_lines):
+    _, paths = split_lines
+    sizes = []
+    for files_per_batch in (1, 6):
+        work = tempfile.mkdtemp(prefix="stream-bands-")
+        _feed(paths, 6, f"{work}/in")
+        run_version_band_stream(line_stream(spark, f"{work}/in", files_per_batch), f"{work}/c", f"{work}/b", f"{work}/ck")
+        for table in ("c", "b"):
+            turns = [spark.read.parquet(f"{work}/{table}/{turn}").count() for turn in os.listdir(f"{work}/{table}")]
+            assert len(turns) <= 2
+            sizes.append(max(turns))
+    assert sizes[:2] == sizes[2:]
+
+
+def test_closed_hours_equal_hourly_counts(spark):
+    closed = watermark_word_counts(spark, data_dir("sf0.01"))
+    hourly = hourly_word_counts(spark, data_dir("sf0.01"))
+    last = closed.agg(F.max("window_start")).first()[0]
+    assert last is not None
+    assert _rows(closed.select(*hourly.columns)) == _rows(hourly.where(F.col("window_start") <= F.lit(last)))
