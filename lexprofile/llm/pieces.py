@@ -19,13 +19,13 @@ from functools import lru_cache
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 SPACE = "▁"
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 NEVER = float("-inf")
 # Runs of letters and runs of other characters, each with the spaces before it.
 LETTER, OTHER = r"[^\W\d_²]", f"(?:[^\\w{SPACE}]|[\\d_²])"
@@ -203,10 +203,12 @@ def encoded(spark: SparkSession, text: Column | str, model: bytes) -> Column:
     shared = spark.sparkContext.broadcast(model)
     column = F.col(text) if isinstance(text, str) else text
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(shared.value)
-        return pd.Series([codec.encode(t) for t in texts], index=texts.index, dtype=object)
+        ids = [codec.encode(text.as_py()) for text in texts]
+        ends = np.cumsum([0, *map(len, ids)])
+        return pa.ListArray.from_arrays(ends.astype(np.int32), np.concatenate([np.empty(0, np.int32), *ids]))
 
     return encode(F.coalesce(column, F.lit("")))
 
@@ -216,9 +218,10 @@ def decoded(spark: SparkSession, ids: Column | str, model: bytes) -> Column:
     shared = spark.sparkContext.broadcast(model)
     column = F.col(ids) if isinstance(ids, str) else ids
 
-    @F.pandas_udf("string")
-    def decode(sequences: pd.Series) -> pd.Series:
+    @F.arrow_udf("string")
+    def decode(sequences: pa.Array) -> pa.Array:
         codec = _codec(shared.value)
-        return pd.Series([codec.decode(s) for s in sequences], index=sequences.index, dtype=object)
+        ids, ends = sequences.values.to_numpy(zero_copy_only=False), sequences.offsets.to_numpy()
+        return pa.array([codec.decode(ids[a:b]) for a, b in zip(ends, ends[1:], strict=False)], pa.string())
 
     return decode(F.coalesce(column, F.array().cast("array<int>")))
