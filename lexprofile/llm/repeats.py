@@ -116,11 +116,13 @@ def _estimated_repeats(grams: DataFrame) -> DataFrame:
     """The rows of ``grams`` (``gram``) whose count-min estimate is at least 2.
 
     The sketch is a table with one row for each cell in use; its two rows of
-    cells are addressed by different bits of a gram's hash.
+    cells are addressed by different bits of a gram's hash.  Full cells are
+    stored before they are joined: Spark only splits the partition of a hot
+    cell when both sides of a join come straight from a shuffle.
     """
     for shift in (0, 64 - CELL_BITS):
         grams = grams.withColumn("cell", F.shiftright("gram", shift).bitwiseAND(F.lit((1 << CELL_BITS) - 1)))
-        full = grams.groupBy("cell").count().where("count > 1").select("cell")
+        full = stage_table(grams.groupBy("cell").count().where("count > 1").select("cell"), "repeat-cells")
         grams = grams.join(full, "cell", "left_semi").drop("cell")
     return grams
 
@@ -192,7 +194,7 @@ def repeated_passages(docs: DataFrame, text: str = "text", window: int = 35) ->
     first = rows.join(texts.select("text_no"), "text_no", "left_semi")
     repeats = _estimated_repeats(first.select("text_no", F.explode("grams").alias("gram")))
     suspects = repeats.groupBy("text_no").agg(F.collect_set("gram").alias("grams"))
-    suspects = first.select(*keys, "text_no").join(suspects, "text_no")
+    suspects = stage_table(first.select(*keys, "text_no").join(suspects, "text_no"), "repeat-grams")
     found = stage_table(
         docs.select(data.alias("data")).withColumns({"key_a": F.xxhash64("data"), "key_b": F.xxhash64(F.lit(1), "data")})
         .join(suspects.hint("shuffle_hash"), [*keys])
@@ -200,7 +202,9 @@ def repeated_passages(docs: DataFrame, text: str = "text", window: int = 35) ->
         "repeat-suspects",
     )
     windows = _windows(found.select("text_no", "data", "grams"), window)
-    twice = windows.groupBy("high", "low").count().where("count > 1").select("high", "low")
+    twice = stage_table(
+        windows.groupBy("high", "low").count().where("count > 1").select("high", "low"), "repeat-windows"
+    )
     starts = windows.join(twice, ["high", "low"], "left_semi").groupBy("text_no").agg(F.collect_list("at").alias("starts"))
     cut = (
         found.select("text_no", "data")
@@ -208,7 +212,9 @@ def repeated_passages(docs: DataFrame, text: str = "text", window: int = 35) ->
         .select("text_no", _kept(F.col("data"), F.col("starts"), window).alias("cut"))
         .select("text_no", "cut.*")
     )
-    changed = texts.join(cut, "text_no", "left").where("copies > 1 or n_removed > 0").drop("text_no")
+    changed = stage_table(
+        texts.join(cut, "text_no", "left").where("copies > 1 or n_removed > 0").drop("text_no"), "changed-texts"
+    )
     whole = F.col("copies") > 1
     return restored(
         rows.join(changed, [*keys], "left")
