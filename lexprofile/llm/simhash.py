@@ -200,6 +200,8 @@ def near_duplicates(
     labels = prints.join(linked, F.col("node") == F.col("fingerprint"), "left").select(
         "fingerprint", F.coalesce("group_first", "first").alias("_first")
     )
+    # Stored first, so that Spark can split the join's partition of a fingerprint that very many rows share.
+    labels = stage_table(labels, "simhash-groups")
     return (
         rows.join(labels, "fingerprint")
         .withColumn("component_id", F.col("_first.id"))
