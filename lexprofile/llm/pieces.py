@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 SPACE = "▁"
-REMEMBERED = 100_000
+# Most words and most pairs of pieces that a process remembers.
+KNOWN_WORDS, KNOWN_PAIRS = 150_000, 30_000
 NEVER = float("-inf")
 # Runs of letters and runs of other characters, each with the spaces before it.
 LETTER, OTHER = r"[^\W\d_²]", f"(?:[^\\w{SPACE}]|[\\d_²])"
@@ -138,7 +139,7 @@ class PieceCodec:
                 pair = pieces[-1], piece
                 fits = stable.get(pair)
                 if fits is None:
-                    if len(stable) >= REMEMBERED:
+                    if len(stable) >= KNOWN_PAIRS:
                         stable.clear()
                     fits = stable[pair] = self._is_stable(*pair)
                 if fits:
@@ -162,7 +163,7 @@ class PieceCodec:
             else:
                 found.extend(self.byte_ids[b] for b in piece.encode())
         packed = np.array(found, dtype=np.int32).tobytes()
-        if len(self.known) >= REMEMBERED:
+        if len(self.known) >= KNOWN_WORDS:
             self.known.clear()
         self.known[word] = packed
         return packed
