@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lexprofile.llm.mixing import mixed
 from lexprofile.llm.personal_data import masked, with_personal_data
-from lexprofile.llm.pieces import decoded, encoded
+from lexprofile.llm.pieces import encoded_and_decoded
 from lexprofile.llm.quality import with_quality
 from lexprofile.llm.queries import SOURCE_WEIGHTS, tokenizer_model
 from lexprofile.llm.simhash import near_duplicates
@@ -49,10 +49,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add the piece ids of each text, and whether they decode to the very same text."""
-    model = tokenizer_model()
-    ids = docs.withColumn("piece_ids", encoded(spark, "text", model))
-    same = decoded(spark, "piece_ids", model) == F.coalesce("text", F.lit(""))
-    return ids.withColumn("decodes_to_text", same)
+    pieces = encoded_and_decoded(spark, "text", tokenizer_model()).alias("_pieces")
+    return docs.select("*", pieces).select(
+        *docs.columns,
+        F.col("_pieces.ids").alias("piece_ids"),
+        (F.col("_pieces.decoded") == F.coalesce("text", F.lit(""))).alias("decodes_to_text"),
+    )
 
 
 STAGES = [

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 SPACE = "▁"
-# Most words and most pairs of pieces that a process remembers.
-KNOWN_WORDS, KNOWN_PAIRS = 150_000, 30_000
+# A process remembers up to twice so many words, the latest ones, and so many pairs of pieces.
+KNOWN_WORDS, KNOWN_PAIRS = 100_000, 200_000
 NEVER = float("-inf")
 # Runs of letters and runs of other characters, each with the spaces before it.
 LETTER, OTHER = r"[^\W\d_²]", f"(?:[^\\w{SPACE}]|[\\d_²])"
@@ -78,6 +78,7 @@ class PieceCodec:
         self.automaton.make_automaton()
         self.stable: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
+        self.known_before: dict[str, bytes] = {}
         self.edges: dict[tuple[str, int], list[tuple[str, float]]] = {}
 
     def _halves(self, piece: str) -> tuple[str, str] | None:
@@ -156,15 +157,17 @@ class PieceCodec:
 
     def _packed(self, word: str) -> bytes:
         """The ids of one word as packed 32-bit numbers."""
-        found: list[int] = []
-        for piece in self.split(word):
-            if piece in self.ids:
-                found.append(self.ids[piece])
-            else:
-                found.extend(self.byte_ids[b] for b in piece.encode())
-        packed = np.array(found, dtype=np.int32).tobytes()
+        packed = self.known.get(word) or self.known_before.get(word)
+        if packed is None:
+            found: list[int] = []
+            for piece in self.split(word):
+                if piece in self.ids:
+                    found.append(self.ids[piece])
+                else:
+                    found.extend(self.byte_ids[b] for b in piece.encode())
+            packed = np.array(found, dtype=np.int32).tobytes()
         if len(self.known) >= KNOWN_WORDS:
-            self.known.clear()
+            self.known_before, self.known = self.known, {}
         self.known[word] = packed
         return packed
 
@@ -199,6 +202,17 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
+def _encode(codec: PieceCodec, texts: pa.Array) -> pa.ListArray:
+    ids = [codec.encode(text.as_py()) for text in texts]
+    ends = np.cumsum([0, *map(len, ids)])
+    return pa.ListArray.from_arrays(ends.astype(np.int32), np.concatenate([np.empty(0, np.int32), *ids]))
+
+
+def _decode(codec: PieceCodec, sequences: pa.ListArray) -> pa.Array:
+    ids, ends = sequences.values.to_numpy(zero_copy_only=False), sequences.offsets.to_numpy()
+    return pa.array((codec.decode(ids[a:b]) for a, b in zip(ends, ends[1:], strict=False)), pa.string())
+
+
 def encoded(spark: SparkSession, text: Column | str, model: bytes) -> Column:
     """Array of piece ids of a text; empty for null or empty text."""
     shared = spark.sparkContext.broadcast(model)
@@ -206,10 +220,7 @@ def encoded(spark: SparkSession, text: Column | str, model: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        codec = _codec(shared.value)
-        ids = [codec.encode(text.as_py()) for text in texts]
-        ends = np.cumsum([0, *map(len, ids)])
-        return pa.ListArray.from_arrays(ends.astype(np.int32), np.concatenate([np.empty(0, np.int32), *ids]))
+        return _encode(_codec(shared.value), texts)
 
     return encode(F.coalesce(column, F.lit("")))
 
@@ -221,8 +232,23 @@ def decoded(spark: SparkSession, ids: Column | str, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decode(sequences: pa.Array) -> pa.Array:
-        codec = _codec(shared.value)
-        ids, ends = sequences.values.to_numpy(zero_copy_only=False), sequences.offsets.to_numpy()
-        return pa.array([codec.decode(ids[a:b]) for a, b in zip(ends, ends[1:], strict=False)], pa.string())
+        return _decode(_codec(shared.value), sequences)
 
     return decode(F.coalesce(column, F.array().cast("array<int>")))
+
+
+def encoded_and_decoded(spark: SparkSession, text: Column | str, model: bytes) -> Column:
+    """Struct of a text's piece ``ids`` and the text ``decoded`` from them, made by one Python process.
+
+    Null text counts as empty.
+    """
+    shared = spark.sparkContext.broadcast(model)
+    column = F.col(text) if isinstance(text, str) else text
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        codec = _codec(shared.value)
+        ids = _encode(codec, texts)
+        return pa.StructArray.from_arrays([ids, _decode(codec, ids)], ["ids", "decoded"])
+
+    return both(F.coalesce(column, F.lit("")))

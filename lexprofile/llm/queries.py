@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lexprofile.llm.mixing import mixed
 from lexprofile.llm.neighbours import nearest_neighbours
 from lexprofile.llm.personal_data import KINDS, with_personal_data
-from lexprofile.llm.pieces import decoded, encoded, read_model
+from lexprofile.llm.pieces import encoded_and_decoded, read_model
 from lexprofile.llm.quality import with_quality
 from lexprofile.llm.repeats import repeated_passages
 from lexprofile.llm.sharding import shuffled_shards
@@ -87,13 +87,11 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Piece count and digests of each document's ids and of the text they decode to."""
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
-    model = tokenizer_model()
-    ids = docs.select("doc_id", encoded(spark, "text", model).alias("ids"))
-    return ids.select("doc_id", "ids", decoded(spark, "ids", model).alias("decoded")).select(
+    return docs.select("doc_id", encoded_and_decoded(spark, "text", tokenizer_model()).alias("pieces")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("pieces.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("pieces.ids", ","), 256).alias("ids_sha256"),
+        F.sha2("pieces.decoded", 256).alias("decoded_sha256"),
     )
 
 
