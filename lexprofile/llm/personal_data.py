@@ -42,8 +42,13 @@ LOOSE = {
     "card": r"(?<![0-9][ -]?)[0-9]{4}(?:[ -][0-9]{4}){3}(?![ -]?[0-9])",
     "phone": r"(?<![0-9+][ ().-]{0,2})\(?[0-9]{3}\)?[ .-]{1,2}[0-9]{3}[.-][0-9]{4}(?![ .-]?[0-9])",
 }
-# A character or two without which a text has no such span, to pass over most texts quickly.
-NEEDED = {"email": "[@(\\[{]", "ip": "[0-9][.:]", "card": "[0-9]{4}", "phone": "[0-9]{3}"}
+# What every match of a kind's patterns has in it, strict or loose, to pass over most texts quickly.
+NEEDED = {
+    "email": r"[@(\[{]",
+    "ip": r"[0-9]\.|[0-9A-Fa-f]:",
+    "card": "[0-9][ -]?[0-9]",
+    "phone": r"\+[0-9]|[0-9]{3}",
+}
 PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9][0-9]?)"
 GAZETTEER = {
     "email": (r"(?i)[.\])} ](?:com|org|net|edu|gov|info|io|[a-z]{2})\z", r"(?i)\.(?:png|jpe?g|gif|local|invalid)\z"),

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from lexprofile.llm.components import connected_components
-from lexprofile.llm.personal_data import KINDS, masked, with_personal_data
+from lexprofile.llm.personal_data import KINDS, candidate_spans, masked, with_personal_data
 from lexprofile.llm.pieces import PieceCodec, decoded, encoded, read_model
 from lexprofile.llm.repeats import repeated_passages
 from lexprofile.llm.simhash import fingerprint_of, near_duplicates
@@ -116,6 +116,20 @@ def test_strict_spans_match_plain_search(spark):
     assert with_personal_data(docs.limit(0)).count() == 0
 
 
+def test_spans_with_short_groups_are_found(spark):
+    # Invented numbers and address, made up for the test.
+    texts = {
+        "Call +33 6 12 34 56 78 today": [(5, 22, "phone", True)],
+        "41 11 11 11 11 11 11 11": [(0, 23, "card", True)],
+        "at a:b:c:d:e:f:1a:2": [(3, 19, "ip", False)],
+    }
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    for row in docs.select("text", candidate_spans(F.col("text")).alias("spans")).collect():
+        assert [(s["start"], s["end"], s["kind"], s["strict"]) for s in row["spans"]] == texts[row["text"]]
+    found = with_personal_data(docs).select(masked(F.col("text"), F.col("personal_data")).alias("m")).collect()
+    assert {"Call <phone> today", "<card>"} <= {r["m"] for r in found}
+
+
 def test_masking_replaces_spans(spark):
     # Invented address and number, made up for the test.
     docs = spark.createDataFrame([("é mail a@b.com or 10.0.0.1.",), ("nothing",), (None,)], "text string")
