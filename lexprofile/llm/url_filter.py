@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from lexprofile.llm.columns import carried, restored
 from lexprofile.session import stage_table
 
-SAMPLE_URLS = 200_000
 # URLs with more tokens are judged but not learned from: their combinations are too many.
 MOST_TOKENS = 16
 VERDICTS = ("allow", "block")
@@ -76,18 +75,14 @@ def fitting_rules(tokens: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def mined_rules(labelled: DataFrame, least_support: float, least_confidence: float) -> DataFrame:
-    """(rarest, needs, mined, confidence, support) from (``tokens``, ``verdict``) rows.
+    """(rarest, needs, mined, confidence, support) from (``tokens``, ``verdict``) rows, one for each URL.
 
-    Learns from at most ``SAMPLE_URLS`` rows, chosen by a hash of the tokens.
+    URLs with equal tokens all count, so a host weighs as much as it has pages.
     """
-    sample = (
-        labelled.where(F.size("tokens").between(1, MOST_TOKENS))
-        .groupBy("tokens", "verdict").count()
-        .orderBy(F.xxhash64("tokens", "verdict"), "tokens", "verdict")
-        .limit(SAMPLE_URLS)
-        .select(F.concat("tokens", F.array("verdict")).alias("items"))
+    items = labelled.where(F.size("tokens").between(1, MOST_TOKENS)).select(
+        F.concat("tokens", F.array("verdict")).alias("items")
     )
-    model = FPGrowth(itemsCol="items", minSupport=least_support, minConfidence=least_confidence).fit(sample)
+    model = FPGrowth(itemsCol="items", minSupport=least_support, minConfidence=least_confidence).fit(items)
     single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("rarest"), "freq")
     rules = model.associationRules.where(
         F.col("consequent")[0].isin(*VERDICTS) & ~F.arrays_overlap("antecedent", F.array(*map(F.lit, VERDICTS)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 
@@ -105,6 +106,14 @@ def test_written_rules_and_mined_rules(spark):
     assert judged(pages.limit(0), RULES).count() == 0
 
 
+def test_every_page_of_a_host_counts_for_its_rule(spark):
+    words = ["".join(w) for w in itertools.product("abcdef", repeat=3)]
+    urls = [f"http://shop.com/spam/{i}" for i in range(100)] + [f"http://{w}.org/{w}" for w in words]
+    pages = spark.createDataFrame([(u,) for u in [*urls, "http://shop.net/7"]], "url string")
+    found = judged(pages, RULES).where("url = 'http://shop.net/7'").first()
+    assert (found["rule"], found["verdict"], found["confidence"]) == (None, "block", 1.0)
+
+
 def test_repeated_words_counts_covered_words():
     rng = random.Random(4)
     for _ in range(200):
