@@ -14,7 +14,7 @@ from lexprofile.llm.mixing import mixed
 from lexprofile.llm.neighbours import OneBitCodes, nearest_neighbours
 from lexprofile.llm.quality import repeated_words, with_quality
 from lexprofile.llm.sharding import permuted, shuffled_shards
-from lexprofile.llm.url_filter import UrlRule, judged
+from lexprofile.llm.url_filter import UrlRule, judged, mined_rules
 
 
 def water_levels(sizes: list[int], weights: list[int], cap: int) -> list[float]:
@@ -114,6 +114,36 @@ def test_every_page_of_a_host_counts_for_its_rule(spark):
     assert (found["rule"], found["verdict"], found["confidence"]) == (None, "block", 1.0)
 
 
+def test_pages_with_long_titles_give_rules(spark):
+    words = ["".join(w) for w in itertools.product("abcdef", repeat=3)]
+    title = "-".join(words[:40])
+    urls = [f"http://shop.com/spam/{title}-{w}x" for w in words] + [f"http://{w}.org/{title}" for w in words]
+    pages = spark.createDataFrame([(u,) for u in [*urls, "http://shop.net/7"]], "url string")
+    found = judged(pages, RULES).where("url = 'http://shop.net/7'").first()
+    assert (found["rule"], found["verdict"], found["confidence"]) == (None, "block", 1.0)
+
+
+def test_mined_rules_match_brute_force(spark):
+    rng = random.Random(8)
+    rows = []
+    for _ in range(400):
+        tokens = sorted(rng.sample("abcdefg", rng.randint(1, 6)))
+        sure = "a" in tokens and "c" in tokens or "e" not in tokens
+        rows.append((tokens, "block" if sure and rng.random() < 0.97 else "allow"))
+    rules = {}
+    for size in range(1, 7):
+        for needs in itertools.combinations("abcdefg", size):
+            verdicts = [v for tokens, v in rows if set(needs) <= set(tokens)]
+            for verdict in ("allow", "block"):
+                fits = verdicts.count(verdict)
+                parts = [c for (p, v), (c, _) in rules.items() if v == verdict and set(p) < set(needs)]
+                if fits >= 8 and fits / len(verdicts) >= max(0.7, *parts, 0) and fits / len(verdicts) not in parts:
+                    rules[needs, verdict] = (fits / len(verdicts), fits / 400)
+    found = mined_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string"), 0.02, 0.7).collect()
+    assert {(tuple(r["needs"]), r["mined"]): (r["confidence"], r["support"]) for r in found} == rules
+    assert len(found) == len(rules) and max(len(r["needs"]) for r in found) > 2
+
+
 def test_repeated_words_counts_covered_words():
     rng = random.Random(4)
     for _ in range(200):
