@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexprofile.functions.text import utc_day
 from lexprofile.operators.frequency import word_occurrences
 from lexprofile.session import run_folder
 from lexprofile.sources.tables import read_lines
@@ -83,9 +84,19 @@ def read_word_table(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def incremental_frequency_merge(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
-    """Merge every day of ``text_lines`` into a fresh stored table and return the word table."""
+    """Merge ``text_lines`` into a stored table, one UTC day after another, and return the word table.
+
+    The store is a fresh one unless ``store_dir`` names it.  Lines are first
+    stored by day, so that each merge reads only its own.
+    """
     store = store_dir or run_folder(spark, "word-merge")
-    merge_lines(spark, read_lines(spark, folder, ("line_id", "text", "ingested_at"), dedupe=False), store)
+    lines = read_lines(spark, folder, ("line_id", "text", "ingested_at"), dedupe=False)
+    lines = lines.withColumn("day", utc_day("ingested_at"))
+    days_dir = run_folder(spark, "lines-by-day")
+    lines.repartitionByRange("ingested_at", "line_id").write.partitionBy("day").parquet(days_dir)
+    by_day = spark.read.schema(lines.schema).parquet(days_dir)
+    for row in by_day.select("day").distinct().orderBy("day").collect():
+        merge_lines(spark, by_day.where(F.col("day").eqNullSafe(F.lit(row["day"]))), store)
     return read_word_table(spark, store)
 
 

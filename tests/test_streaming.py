@@ -104,6 +104,21 @@ def test_daily_merge_is_idempotent_and_order_free(spark):
     assert _rows(read_word_table(spark, store)) == _rows(_word_table(lines))
 
 
+def test_each_day_is_merged_on_its_own_in_day_order(spark):
+    folder = tempfile.mkdtemp(prefix="days-")
+    rows = [(3, "c a", "2024-01-03 00:00:00"), (1, "a b", "2024-01-01 23:59:59"), (2, "a", "2024-01-02 00:00:00")]
+    rows += [(4, "b", "2024-01-01 05:00:00"), (1, "a b", "2024-01-01 23:59:59"), (5, "a", None)]
+    lines = spark.createDataFrame(rows, "line_id long, text string, ingested_at string")
+    lines = lines.withColumn("ingested_at", F.col("ingested_at").cast("timestamp"))
+    lines.write.parquet(f"{folder}/text_lines.parquet")
+    found = merge.incremental_frequency_merge(spark, folder, f"{folder}/store")
+    assert _rows(found) == _rows(_word_table(lines))
+    applied = [spark.read.parquet(f"{folder}/store/applied/merge-{n}").collect() for n in range(1, 5)]
+    assert [sorted(r["line_id"] for r in ids) for ids in applied] == [[5], [1, 4], [2], [3]]
+    merge.incremental_frequency_merge(spark, folder, f"{folder}/store")
+    assert merge.last_merge(spark, f"{folder}/store") == 4
+
+
 @pytest.mark.parametrize("merged_before", [False, True])
 def test_merge_stopped_before_it_is_published_loses_nothing(spark, monkeypatch, merged_before):
     lines = read_table(spark, data_dir("odd"), "text_lines", ("line_id", "text", "ingested_at"))
