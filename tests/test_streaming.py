@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,7 +114,8 @@ def test_each_day_is_merged_on_its_own_in_day_order(spark):
     lines.write.parquet(f"{folder}/text_lines.parquet")
     found = merge.incremental_frequency_merge(spark, folder, f"{folder}/store")
     assert _rows(found) == _rows(_word_table(lines))
-    applied = [spark.read.parquet(f"{folder}/store/applied/merge-{n}").collect() for n in range(1, 5)]
+    store = merge.WordStore(spark, f"{folder}/store")
+    applied = [store.applied_lines([n]).collect() for n in range(1, 5)]
     assert [sorted(r["line_id"] for r in ids) for ids in applied] == [[5], [1, 4], [2], [3]]
     merge.incremental_frequency_merge(spark, folder, f"{folder}/store")
     assert merge.last_merge(spark, f"{folder}/store") == 4
@@ -131,7 +133,7 @@ def test_merge_stopped_before_it_is_published_loses_nothing(spark, monkeypatch,
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patched:
-        patched.setattr(merge, "_publish", stop)
+        patched.setattr(merge.WordStore, "_publish", stop)
         with pytest.raises(KeyboardInterrupt):
             merge_lines(spark, lines, store)
     assert _rows(read_word_table(spark, store)) == (_rows(_word_table(first)) if merged_before else [])
@@ -139,6 +141,26 @@ def test_merge_stopped_before_it_is_published_loses_nothing(spark, monkeypatch,
     assert _rows(read_word_table(spark, store)) == _rows(_word_table(lines))
 
 
+@pytest.mark.parametrize("fold_every", [1, 2, 3])
+def test_folding_the_changes_leaves_the_word_table_as_it_is(spark, monkeypatch, fold_every):
+    monkeypatch.setattr(merge, "FOLD_EVERY", fold_every)
+    monkeypatch.setattr(merge, "AT_ONCE", 2)
+    rows = [(i, f"w{'abc'[i % 3]} all a", f"2024-01-0{1 + i // 2} 0{i}:00:00") for i in range(10)]
+    lines = spark.createDataFrame(rows, "line_id long, text string, ingested_at string")
+    lines = lines.withColumn("ingested_at", F.col("ingested_at").cast("timestamp"))
+    store_dir = tempfile.mkdtemp(prefix="merge-")
+    for days in ((1, 2), (3,), (2, 4, 5), (1, 5)):
+        store = merge.WordStore(spark, store_dir)
+        store.merge_each(
+            (lines.where(F.dayofmonth("ingested_at") == day), [date(2024, 1, day)]) for day in days
+        )
+        assert len(store.unfolded) < fold_every
+        merged = lines.where(F.dayofmonth("ingested_at").isin(*(d for d in range(1, 6) if date(2024, 1, d) in store.merges_of_day)))
+        assert _rows(store.words()) == _rows(_word_table(merged))
+        assert _rows(read_word_table(spark, store_dir)) == _rows(_word_table(merged))
+    assert merge.last_merge(spark, store_dir) == 6
+
+
 def test_merge_fails_when_its_store_cannot_be_read(spark):
     store = tempfile.mkdtemp(prefix="merge-")
     os.mkdir(f"{store}/published")
