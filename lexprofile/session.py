@@ -9,9 +9,14 @@ nothing.  Each run takes a fresh sub-folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_staged: ContextVar[list[str] | None] = ContextVar("staged", default=None)
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; fails when it is not set."""
@@ -34,9 +39,36 @@ def stage_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
     Cuts the lineage: later steps read the stored copy instead of
-    recomputing the plan, and a lost executor loses nothing.
+    recomputing the plan, and a lost executor loses nothing.  The table stays
+    until the ``temporary_tables`` block around the call ends.
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
+    tables = _staged.get()
+    if tables is not None:
+        tables.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """Remove the tables that ``stage_table`` writes inside the block when it ends.
+
+    Write the final result inside the block too, as it may read those tables
+    until then::
+
+        with temporary_tables(spark):
+            near_duplicates(docs).write.parquet(target)
+
+    Gives the list of their folders; a caller may add one that it wrote itself.
+    """
+    tables: list[str] = []
+    outer = _staged.set(tables)
+    try:
+        yield tables
+    finally:
+        _staged.reset(outer)
+        for path in tables:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
