@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexprofile.session import stage_table
+
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.min("b").alias("least"))
@@ -18,12 +20,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     Both keep the components and never add links, and chains shorten by half
     or more each time, so the number of passes grows with the logarithm of the
     longest chain.  A node with very many links only passes through sums and
-    joins on its links, which Spark can split.  Every pass is checkpointed.
-    No links give no rows; links of a node to itself, repeated links and nulls
+    joins on its links, which Spark can split.  The links are stored after
+    every pass.  No links give no rows; links of a node to itself, repeated links and nulls
     are passed over.
     """
     pairs = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    pairs, state = pairs.distinct().checkpoint(), None
+    pairs, state = stage_table(pairs.distinct(), "links"), None
     while True:
         both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = _least_neighbours(both).withColumn("least", F.least("a", "least"))
@@ -33,13 +35,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         smaller = larger.where("a <> b").distinct()
         least = _least_neighbours(smaller)
         joined = smaller.join(least, "a")
-        pairs = (
+        shorter = (
             joined.select(F.explode(F.array(F.struct("b", "least"), F.struct(F.col("a").alias("b"), "least"))).alias("p"))
             .select(F.col("p.b").alias("a"), F.col("p.least").alias("b"))
             .where("a <> b")
             .distinct()
-            .checkpoint()
         )
+        pairs = stage_table(shorter, "links")
         now = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break

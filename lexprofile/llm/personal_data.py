@@ -24,7 +24,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexprofile.llm.arrays import let, running, text_between, text_chunks
 from lexprofile.llm.weak_labels import estimate
+from lexprofile.session import stage_table
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = "[A-Za-z0-9._%+-]"
@@ -98,29 +100,31 @@ def _spans(text: Column, kind: str, strict: bool) -> Column:
     Splitting at the pattern gives the text between matches, and with the
     matches' own lengths each one's position.
     """
-    pattern = F.lit((STRICT if strict else LOOSE)[kind])
+    pattern = F.lit(pattern_of(kind, strict))
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
     none = F.array().cast(f"array<{SPAN}>")
-    state = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match"))
-
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
-        end = start + F.coalesce(F.length(pair["match"]), F.lit(0))
-        span = F.struct(
-            start.alias("start"), F.lit(KINDS.index(kind)).alias("kind_no"), end.alias("end"),
-            F.lit(kind).alias("kind"), F.lit(strict).alias("strict"), pair["match"].alias("match"),
-            F.right(pair["gap"], F.lit(BEFORE)).alias("before"),
-        )
-        found = F.when(pair["match"].isNull(), state["spans"]).otherwise(
-            F.concat(state["spans"], F.array(span.cast(SPAN)))
-        )
-        return F.struct(end.alias("at"), found.alias("spans"))
 
-    spans = F.aggregate(pairs, state, add, lambda state: state["spans"])
-    if strict:
-        spans = F.filter(spans, lambda s: _is_valid(kind, s["match"]))
-    return F.when(text.rlike(NEEDED[kind]) & text.rlike(pattern_of(kind, strict)), spans).otherwise(none)
+    def placed(pairs: Column) -> Column:
+        lengths = F.transform(pairs, lambda p: F.length(p["gap"]) + F.coalesce(F.length(p["match"]), F.lit(0)))
+
+        def at_ends(ends: Column) -> Column:
+            return F.transform(
+                pairs,
+                lambda p, i: F.struct(
+                    (F.get(ends, i) - F.length(p["match"])).alias("start"),
+                    F.lit(KINDS.index(kind)).alias("kind_no"), F.get(ends, i).alias("end"),
+                    F.lit(kind).alias("kind"), F.lit(strict).alias("strict"), p["match"].alias("match"),
+                    F.right(p["gap"], F.lit(BEFORE)).alias("before"),
+                ).cast(SPAN),
+            )
+
+        return let(running(lengths, lambda x, y: x + y), at_ends)
+
+    spans = let(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match")), placed)
+    valid = F.filter(
+        spans, lambda s: s["match"].isNotNull() & (_is_valid(kind, s["match"]) if strict else F.lit(True))
+    )
+    return F.when(text.rlike(NEEDED[kind]) & text.rlike(pattern_of(kind, strict)), valid).otherwise(none)
 
 
 def pattern_of(kind: str, strict: bool) -> str:
@@ -158,14 +162,43 @@ class SpanClassifier:
         return by_pattern + F.get(F.array(*map(F.lit, self.words)), _word_bucket(span)) > 0
 
 
+def _without_overlaps(loose: Column, strict: Column) -> Column:
+    """The loose spans that overlap no strict one.
+
+    Strict spans by start and loose ones by end, in one order: a loose span is
+    free when none of the strict ones before it reaches beyond its start.
+    """
+    ends = F.transform(
+        loose, lambda x: F.struct(x["end"].alias("at"), F.lit(-1).alias("reach"), x.alias("loose"))
+    )
+    starts = F.transform(
+        strict,
+        lambda y: F.struct(y["start"].alias("at"), y["end"].alias("reach"), F.lit(None).cast(SPAN).alias("loose")),
+    )
+
+    def free(events: Column) -> Column:
+        reached = running(F.transform(events, lambda e: e["reach"]), F.greatest)
+        kept = let(
+            reached,
+            lambda reached: F.transform(
+                events, lambda e, i: F.when(F.get(reached, i) <= e["loose"]["start"], e["loose"])
+            ),
+        )
+        return F.filter(kept, lambda x: x.isNotNull())
+
+    return F.when(F.size(loose) == 0, loose).otherwise(let(F.array_sort(F.concat(ends, starts)), free))
+
+
 def candidate_spans(text: Column) -> Column:
     """Strict spans of every kind, and loose ones that overlap none of them, by start and kind."""
     strict = F.concat(*(_spans(text, kind, True) for kind in KINDS))
     loose = F.concat(*(_spans(text, kind, False) for kind in KINDS))
-    free = F.filter(
-        loose, lambda x: ~F.exists(strict, lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"]))
+    return let(
+        F.struct(strict.alias("strict"), loose.alias("loose")),
+        lambda found: F.array_sort(
+            F.concat(found["strict"], _without_overlaps(found["loose"], found["strict"]))
+        ),
     )
-    return F.array_sort(F.concat(strict, free))
 
 
 def fit_classifier(docs: DataFrame, spans: str) -> SpanClassifier:
@@ -196,11 +229,11 @@ def with_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``personal_data``, an array of (start, end, kind, strict) by start and kind.
 
     Positions count code points, ends are exclusive.  Null and empty texts
-    have an empty array.
+    have an empty array.  The documents are stored once with what the patterns
+    find, as both the training and the result need it.
     """
-    found = docs.drop("personal_data").withColumn(
-        "_spans", candidate_spans(F.coalesce(F.col(text), F.lit("")))
-    )
+    spans = candidate_spans(F.coalesce(F.col(text), F.lit("")))
+    found = stage_table(docs.drop("personal_data").withColumn("_spans", spans), "personal-data")
     classifier = fit_classifier(found, "_spans")
     kept = F.filter("_spans", lambda s: s["strict"] | classifier.is_personal(s))
     return found.withColumn(
@@ -210,17 +243,26 @@ def with_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def masked(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in angle brackets; overlapping spans become one."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def add(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        out = F.when(
-            span["start"] >= state["at"], F.concat(state["out"], gap, F.lit("<"), span["kind"], F.lit(">"))
-        ).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), out.alias("out"))
-
-    joined = F.aggregate(
-        spans, start, add, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))
+    """The text with each span replaced by its kind in angle brackets; overlapping spans become one.
+
+    ``spans`` are in order of their start, as ``with_personal_data`` gives them.
+    """
+
+    def joined(chunks: Column, reached: Column) -> Column:
+        def before(i: Column) -> Column:
+            return F.coalesce(F.get(reached, i - 1), F.lit(0))
+
+        pieces = F.transform(
+            spans,
+            lambda s, i: F.when(
+                s["start"] >= before(i),
+                F.concat(text_between(chunks, before(i), s["start"]), F.lit("<"), s["kind"], F.lit(">")),
+            ),
+        )
+        rest = text_between(chunks, before(F.size(spans)), F.length(text))
+        return F.array_join(F.concat(pieces, F.array(rest)), "")
+
+    both = F.struct(
+        text_chunks(text).alias("chunks"), running(F.transform(spans, lambda s: s["end"]), F.greatest).alias("reached")
     )
-    return F.when(F.size(spans) > 0, joined).otherwise(text)
+    return F.when(F.size(spans) > 0, let(both, lambda b: joined(b["chunks"], b["reached"]))).otherwise(text)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lexprofile.llm.weak_labels import fit_votes
 from lexprofile.llm.words import text_bytes
+from lexprofile.session import stage_table
 
 SPACES = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
@@ -107,9 +108,11 @@ def with_quality(
     ``base_failed`` marks texts of fewer than 50 words and texts of which over
     half the words lie in repeated three-word windows; they are never kept.
     Others are kept when ``quality`` is at least ``least``.  Null text counts
-    as empty.  An empty table stays empty.
+    as empty.  An empty table stays empty.  The documents are stored once with
+    their counts, as both the estimate and the result need them.
     """
     counted = docs.drop("counts", "quality", "base_failed", "kept").withColumn("counts", text_counts(text))
+    counted = stage_table(counted, "quality-counts")
     votes = rule_votes("counts")
     failed = (F.col("counts.n_words") < 50) | (
         100 * F.col("counts.n_repeat_words") > 50 * F.col("counts.n_words")

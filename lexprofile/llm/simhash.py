@@ -191,7 +191,7 @@ def near_duplicates(
         "simhash",
     )
     least = F.min(F.struct(F.col(doc_id).isNull().alias("none"), F.col(doc_id).alias("id"), "_row"))
-    prints = rows.groupBy("fingerprint").agg(least.alias("first")).checkpoint()
+    prints = stage_table(rows.groupBy("fingerprint").agg(least.alias("first")), "simhash-prints")
     members = connected_components(fingerprint_links(prints, max_bits)).join(
         prints, F.col("node") == F.col("fingerprint")
     )

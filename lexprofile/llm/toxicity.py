@@ -71,24 +71,27 @@ def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
 
     Each candidate remembers the running total before and after it.  A new one
     joins back to the nearest earlier candidate that began lower, if
-    everything up to now then ends higher.
+    everything up to now then ends higher.  Candidates also remember which one
+    that was for them: none in between can matter to a later search, so the
+    time is in proportion to the length.
     """
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     totals = [0.0, *accumulate(scores)]
     for i, score in enumerate(scores):
         if score <= 0:
             continue
         start, low, high = i, totals[i], totals[i + 1]
-        passed = len(found)
-        while passed:
-            passed -= 1
-            if found[passed][2] < low:
-                if found[passed][3] >= high:
+        lower = len(found) - 1
+        while lower >= 0:
+            began, _, total, reached, before = found[lower]
+            if total < low:
+                if reached >= high:
                     break
-                start, _, low, _ = found[passed]
-                del found[passed:]
-        found.append((start, i + 1, low, high))
-    return [(start, end, high - low) for start, end, low, high in found]
+                start, low = began, total
+                del found[lower:]
+            lower = before
+        found.append((start, i + 1, low, high, lower))
+    return [(start, end, high - low) for start, end, low, high, _ in found]
 
 
 @dataclass
@@ -136,11 +139,11 @@ def _token_scores(sample: DataFrame) -> tuple[dict[bytes, float], float]:
         clean, toxic, contexts = zip(*table.values(), strict=True) if table else ((), (), ())
         yield pd.DataFrame({"token": list(table), "toxic": toxic, "clean": clean, "contexts": contexts})
 
-    counts = (
+    counts = stage_table(
         sample.mapInPandas(count, "token binary, toxic long, clean long, contexts long")
         .groupBy("token")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_or("contexts").alias("contexts"))
-        .checkpoint()
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.bit_or("contexts").alias("contexts")),
+        "toxicity-counts",
     )
     total = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     if not total[0] or not total[1]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import re
 from collections import Counter
 
@@ -198,6 +199,18 @@ def test_encoding_and_decoding_columns(spark):
     assert [r["back"] for r in rows] == ["Hello  world\n", "", ""] and [r["n"] > 0 for r in rows] == [True, False, False]
 
 
+def test_personal_data_in_a_text_with_thousands_of_matches(spark):
+    # Addresses made up for the test.
+    lines = [f"{i}: é 10.{i % 250}.{i // 250}.7, me{i}@mail.example 10.1.{i % 9}.300" for i in range(20_000)]
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    row = with_personal_data(docs).select("*", masked(F.col("text"), F.col("personal_data")).alias("m")).first()
+    assert len(row["personal_data"]) == 40_000
+    for span in row["personal_data"][::999]:
+        found = row["text"][span["start"] : span["end"]]
+        assert found.startswith("10." if span["kind"] == "ip" else "me") and found[-1] in "7e"
+    assert row["m"] == "\n".join(f"{i}: é <ip>, <email> 10.1.{i % 9}.300" for i in range(20_000))
+
+
 def test_maximal_segments_match_their_definition():
     def best(scores: list[int], offset: int) -> list[tuple[int, int, int]]:
         """The best segment, the shortest of equals, and the same on both sides of it."""
@@ -214,6 +227,14 @@ def test_maximal_segments_match_their_definition():
         assert found == [(a, b, round(s, 6)) for a, b, s in best(scores, 0)]
 
 
+def test_maximal_segments_of_a_very_long_text_take_little_time():
+    started = time.process_time()
+    for scores in ([1.0, -1.5] * 150_000, [1.5, -1.0] * 150_000, [2.0, -3.0] * 75_000 + [2.0, -1.0] * 75_000):
+        found = maximal_segments(scores)
+        assert len(found) == {-1.5: 150_000, -1.0: 1, -3.0: 75_001}[scores[1]]
+    assert time.process_time() - started < 10
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(9)
     words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(2000)]
