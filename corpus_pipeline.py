@@ -16,7 +16,7 @@ from lexprofile.llm.quality import with_quality
 from lexprofile.llm.queries import SOURCE_WEIGHTS, tokenizer_model
 from lexprofile.llm.simhash import near_duplicates
 from lexprofile.llm.words import word_count
-from lexprofile.session import stage_table
+from lexprofile.session import run_folder, temporary_tables
 from lexprofile.sources.tables import read_table
 
 
@@ -67,8 +67,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the stored documents; each result is written and read again."""
-    docs = read_table(spark, folder, "documents")
+    """Apply all stages to the stored documents; each result is written and read again.
+
+    A stage's result is removed once the next one is stored, and so are the
+    tables that a stage needs on its way, so only the last result stays.
+    """
+    docs, earlier = read_table(spark, folder, "documents"), []
     for name, stage in STAGES:
-        docs = stage_table(stage(spark, docs, folder), name.replace(" ", "-"))
+        path = run_folder(spark, name.replace(" ", "-"))
+        with temporary_tables(spark) as tables:
+            tables += earlier
+            stage(spark, docs, folder).write.parquet(path)
+        docs, earlier = spark.read.parquet(path), [path]
     return docs
