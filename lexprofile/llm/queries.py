@@ -17,10 +17,13 @@ from lexprofile.llm.sharding import shuffled_shards
 from lexprofile.llm.simhash import near_duplicates
 from lexprofile.llm.toxicity import fit_toxicity, with_toxicity
 from lexprofile.llm.url_filter import UrlRule, judged
+from lexprofile.llm.whitening import finite, identity_error, whitened
 from lexprofile.llm.words import word_count
+from lexprofile.session import stage_table
 from lexprofile.sources.tables import read_table
 
 SHARDS = 40
+WHITENED = 8
 SOURCE_WEIGHTS = (1, 2, 3)
 URL_RULES = (
     UrlRule("allow", "org", "/"),
@@ -140,3 +143,29 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth vector."""
     vectors = read_table(spark, folder, "embeddings", ["vec_id", "embedding"])
     return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The first whitened components of every embedding, in steps of 1/1024, with figures on the whole table.
+
+    ``deviation`` is exact, or null where it does not fit into a long.
+    """
+    vectors = read_table(spark, folder, "embeddings", ["vec_id", "embedding"]).where(finite("embedding"))
+    steps = F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")) + 100_000)
+    found, learned = whitened(vectors.select("vec_id", steps.alias("steps")), "steps", WHITENED)
+    found = stage_table(found, "whitened-vectors")
+    sums = [round(learned.rows * mean) for mean in learned.mean]
+    apart = F.zip_with("steps", F.lit(sums).cast("array<long>"), lambda x, s: learned.rows * x - s)
+    return found.select(
+        "vec_id",
+        F.aggregate(apart, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x))).alias("deviation"),
+        F.posexplode("whitened").alias("_no", "whitened"),
+    ).select(
+        "vec_id",
+        (F.col("_no") + 1).alias("component"),
+        F.lit(learned.rows).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(learned.explained).cast("array<double>"), F.col("_no")).alias("explained"),
+        F.lit(identity_error(found, "whitened", learned.axes.shape[1])).alias("identity_error"),
+    )
