@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexprofile.llm.language_model import fit_language_model, with_probability
 from lexprofile.llm.mixing import mixed
 from lexprofile.llm.neighbours import nearest_neighbours
 from lexprofile.llm.personal_data import KINDS, with_personal_data
@@ -169,3 +170,19 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
         F.get(F.lit(learned.explained).cast("array<double>"), F.col("_no")).alias("explained"),
         F.lit(identity_error(found, "whitened", learned.axes.shape[1])).alias("identity_error"),
     )
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document; a seventh of them is held out of training."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = fit_language_model(docs.where(~held_out))
+    return with_probability(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
