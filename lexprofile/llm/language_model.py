@@ -35,7 +35,7 @@ CLASSES = 256
 OWN_CLASS = 128
 KNOWN_TOKENS = 50_000
 BEFORE = 4
-SIZE = 24
+SIZE = 16
 NOISE = 32
 BATCH = 1024
 RATE = 0.05
@@ -89,7 +89,7 @@ def _contexts(block: list[list[bytes]], classes: np.ndarray, end: int) -> np.nda
     """Classes of the tokens before each token, the nearest first; before a text there are ends."""
     lengths = np.fromiter(map(len, block), dtype=np.int64, count=len(block))
     place = np.arange(len(classes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    context = np.full((BEFORE, len(classes)), end)
+    context = np.full((BEFORE, len(classes)), end, dtype=np.int16)
     for i in range(BEFORE):
         context[i, i + 1 :] = classes[: max(0, len(classes) - i - 1)]
         context[i, place <= i] = end
@@ -139,12 +139,13 @@ class LogBilinearModel:
     def log_probabilities(self, context: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """Log to base 10 of each token's class given those before it."""
         found = np.empty(len(classes))
-        for start in range(0, len(classes), 4 * BATCH):
-            part = slice(start, start + 4 * BATCH)
-            scores = self.predictions(context[:, part]) @ self.vectors.T + self.bias
+        for start in range(0, len(classes), BATCH):
+            part = slice(start, start + BATCH)
+            scores = self.predictions(context[:, part]) @ self.vectors.T
+            scores += self.bias
             scores -= scores.max(axis=1, keepdims=True)
             own = scores[np.arange(len(scores)), classes[part]]
-            found[part] = own - np.log(np.exp(scores).sum(axis=1))
+            found[part] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
         return found / np.log(10)
 
     def train(self, blocks: Iterable[tuple[np.ndarray, np.ndarray]]) -> int:
@@ -233,7 +234,7 @@ def _vocabulary(counts: DataFrame) -> tuple[Vocabulary, DataFrame, int]:
     seen = np.log10((1 - unseen) / np.maximum(size, 1))
 
     tokens = [bytes(r["token"]) for r in top]
-    class_of = np.array([own.get(t, endings.get(t[-2:], OTHER)) for t in tokens] + [OTHER], dtype=np.int64)
+    class_of = np.array([own.get(t, endings.get(t[-2:], OTHER)) for t in tokens] + [OTHER], dtype=np.int16)
     log_count = np.log10(np.array([r["n"] for r in top] + [1], dtype=float))
     vocabulary = Vocabulary(
         dict(zip(tokens, range(len(tokens)), strict=True)), class_of, np.log10(10**log_count + 1),

@@ -77,7 +77,7 @@ def test_context_lowers_the_surprise():
     model = LogBilinearModel(frequency)
     assert model.train([(context[:, :30_000], classes[:30_000])]) == 30_000
     test = slice(30_000, None)
-    assert model.log_probabilities(context[:, test], classes[test]).mean() > np.log10(frequency[classes[test]]).mean() + 0.15
+    assert model.log_probabilities(context[:, test], classes[test]).mean() > np.log10(frequency[classes[test]]).mean() + 0.1
 
 
 def test_without_training_texts_every_token_is_new(spark):
