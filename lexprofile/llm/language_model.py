@@ -18,9 +18,10 @@ Token counts are a Spark table that grows with the corpus.  Tasks hold only the
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from string import ascii_lowercase, ascii_uppercase
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -31,21 +32,42 @@ from lexprofile.llm.columns import carried, restored
 from lexprofile.llm.words import text_bytes
 from lexprofile.session import stage_table
 
-CLASSES = 256
-OWN_CLASS = 128
+CLASSES = 128
+OWN_CLASS = 64
 KNOWN_TOKENS = 50_000
 BEFORE = 4
 SIZE = 16
 NOISE = 32
-BATCH = 1024
+BATCH = 2048
 RATE = 0.05
-# Texts are taken together up to so many tokens.
+# Texts are taken together up to so many tokens, and counted up to so many different ones.
 BLOCK = 100_000
+COUNTED = 500_000
 # No word is empty, so this stands for the end of a text.
 END = b""
+END_CLASS = 0
 OTHER = CLASSES - 1
 
 
+@dataclass
+class Block:
+    """Some texts' tokens: the ``rare`` ones and where they are, and for all the row of ``known`` and the class."""
+
+    lengths: np.ndarray
+    rows: np.ndarray
+    classes: np.ndarray
+    rare: list[bytes]
+    rare_at: np.ndarray
+
+    @property
+    def starts(self) -> np.ndarray:
+        return np.cumsum(self.lengths) - self.lengths
+
+    def rare_by_text(self) -> list[list[bytes]]:
+        ends = np.searchsorted(self.rare_at, np.cumsum(self.lengths)).tolist()
+        return [self.rare[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+
+
 @dataclass
 class Vocabulary:
     """What tasks know of the tokens; logarithms are to base 10.
@@ -64,45 +86,47 @@ class Vocabulary:
     frequency: np.ndarray
     log_total: float
 
-    def blocks(self, texts: Iterable[bytes]) -> Iterator[tuple[list[list[bytes]], np.ndarray, np.ndarray]]:
-        """Texts taken together: their tokens, the rows of ``known`` (-1: none) and the classes."""
-        block, size = [], 0
+    def blocks(self, texts: Iterable[bytes]) -> Iterator[Block]:
+        """Texts taken together in blocks; tokens that are not ``known`` get row -1."""
+        tokens: list[bytes] = []
+        lengths: list[int] = []
         for text in texts:
-            block.append([*text.lower().split(), END])
-            size += len(block[-1])
-            if size >= BLOCK:
-                yield self._numbered(block)
-                block, size = [], 0
-        if block:
-            yield self._numbered(block)
-
-    def _numbered(self, block: list[list[bytes]]) -> tuple[list[list[bytes]], np.ndarray, np.ndarray]:
-        tokens = [token for text in block for token in text]
-        rows = np.fromiter((self.known.get(t, -1) for t in tokens), dtype=np.int64, count=len(tokens))
-        classes = self.class_of[rows]
-        for i in np.flatnonzero(rows < 0):
-            classes[i] = self.endings.get(tokens[i][-2:], OTHER)
-        return block, rows, classes
-
-
-def _contexts(block: list[list[bytes]], classes: np.ndarray, end: int) -> np.ndarray:
+            words = text.lower().split()
+            tokens += words
+            tokens.append(END)
+            lengths.append(len(words) + 1)
+            if len(tokens) >= BLOCK:
+                yield self._numbered(tokens, lengths)
+                tokens, lengths = [], []
+        if lengths:
+            yield self._numbered(tokens, lengths)
+
+    def _numbered(self, tokens: list[bytes], lengths: list[int]) -> Block:
+        rows = np.fromiter(map(self.known.get, tokens, repeat(-1)), dtype=np.int32, count=len(tokens))
+        classes, rare_at = self.class_of[rows], np.flatnonzero(rows < 0)
+        rare = [tokens[i] for i in rare_at.tolist()]
+        endings = [token[-2:] for token in rare]
+        classes[rare_at] = np.fromiter(map(self.endings.get, endings, repeat(OTHER)), dtype=np.int16, count=len(rare))
+        return Block(np.array(lengths), rows, classes, rare, rare_at)
+
+
+def _contexts(block: Block) -> np.ndarray:
     """Classes of the tokens before each token, the nearest first; before a text there are ends."""
-    lengths = np.fromiter(map(len, block), dtype=np.int64, count=len(block))
-    place = np.arange(len(classes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    context = np.full((BEFORE, len(classes)), end, dtype=np.int16)
+    place = np.arange(len(block.classes)) - np.repeat(block.starts, block.lengths)
+    context = np.zeros((BEFORE, len(place)), dtype=np.int16)
     for i in range(BEFORE):
-        context[i, i + 1 :] = classes[: max(0, len(classes) - i - 1)]
-        context[i, place <= i] = end
+        context[i, i + 1 :] = block.classes[: max(0, len(place) - i - 1)]
+        context[i, place <= i] = END_CLASS
     return context
 
 
 def _summed_by(ids: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Sum of ``rows`` for each class in ``ids``."""
-    order = np.argsort(ids, kind="stable")
-    ids = ids[order]
-    first = np.flatnonzero(np.diff(ids, prepend=-1))
+    counts = np.bincount(ids, minlength=CLASSES)
+    found = np.flatnonzero(counts)
+    first = (np.cumsum(counts) - counts)[found]
     total = np.zeros((CLASSES, rows.shape[1]), dtype=np.float32)
-    total[ids[first]] = np.add.reduceat(rows[order], first, axis=0)
+    total[found] = np.add.reduceat(rows.take(np.argsort(ids, kind="stable"), axis=0), first, axis=0)
     return total
 
 
@@ -134,7 +158,7 @@ class LogBilinearModel:
 
     def predictions(self, context: np.ndarray) -> np.ndarray:
         turned = self.vectors @ self.turns
-        return sum(turned[i][context[i]] for i in range(BEFORE))
+        return sum(turned[i].take(context[i], axis=0) for i in range(BEFORE))
 
     def log_probabilities(self, context: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """Log to base 10 of each token's class given those before it."""
@@ -158,7 +182,7 @@ class LogBilinearModel:
             for start in range(0, len(order), BATCH):
                 chosen = order[start : start + BATCH]
                 noise = rng.choice(CLASSES, NOISE, p=self.frequency)
-                changes = self._gradient(context[:, chosen], classes[chosen], noise)
+                changes = self._gradient(context.take(chosen, axis=1), classes.take(chosen), noise)
                 for weight, change, square in zip(self.weights, changes, squares, strict=True):
                     square += change * change
                     weight += RATE * change / np.sqrt(square)
@@ -168,7 +192,7 @@ class LogBilinearModel:
         """How the chance to tell real from random tokens grows with each weight."""
         expected = np.log(NOISE * self.frequency).astype(np.float32)
         guess = self.predictions(context)
-        of_real, of_noise = self.vectors[real], self.vectors[noise]
+        of_real, of_noise = self.vectors.take(real, axis=0), self.vectors[noise]
         real_odds = (guess * of_real).sum(axis=1) + (self.bias - expected)[real]
         noise_odds = guess @ of_noise.T + (self.bias - expected)[noise]
         missed = 1 / (1 + np.exp(np.clip(real_odds, -30, 30)))[:, None]
@@ -187,12 +211,23 @@ class LogBilinearModel:
 
 def token_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """(token, n) of all texts: their words with A-Z as small letters, and one end for each text."""
-    small = F.translate(F.coalesce(F.col(text), F.lit("")), ascii_uppercase, ascii_lowercase)
-    tokens = F.split(F.concat(F.regexp_replace(small, r"\A[\x20\x09-\x0D]+|[\x20\x09-\x0D]+\z", ""), F.lit(" ")), r"[\x20\x09-\x0D]+")
-    counted = docs.select(F.explode(tokens).alias("token")).groupBy("token").count()
-    words = counted.where("token <> ''").select(F.col("token").cast("binary").alias("token"), F.col("count").alias("n"))
-    ends = docs.agg(F.count(F.lit(1)).alias("n")).select(F.lit(END).alias("token"), "n")
-    return words.union(ends.where("n > 0"))
+
+    def table(counts: Counter[bytes]) -> pd.DataFrame:
+        return pd.DataFrame({"token": list(counts), "n": list(counts.values())})
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter[bytes] = Counter()
+        for batch in batches:
+            for data in batch["data"]:
+                counts.update(data.lower().split())
+                counts[END] += 1
+                if len(counts) >= COUNTED:
+                    yield table(counts)
+                    counts.clear()
+        yield table(counts)
+
+    counted = docs.select(text_bytes(text).alias("data")).mapInPandas(count, "token binary, n long")
+    return counted.groupBy("token").agg(F.sum("n").alias("n"))
 
 
 @dataclass
@@ -211,7 +246,7 @@ def _vocabulary(counts: DataFrame) -> tuple[Vocabulary, DataFrame, int]:
     n = total["n"] or 0
     first = [F.desc("n"), "token"]
     top = counts.orderBy(*first).limit(KNOWN_TOKENS).collect()
-    own = {END: 0} | {t: i + 1 for i, t in enumerate([bytes(r["token"]) for r in top if r["token"]][: OWN_CLASS - 1])}
+    own = {END: END_CLASS} | {t: i + 1 for i, t in enumerate([bytes(r["token"]) for r in top if r["token"]][: OWN_CLASS - 1])}
     ending = F.substring("token", -2, 2)
     others = counts.where(~F.col("token").isin(list(own)))
     shared = others.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "ending")
@@ -258,12 +293,11 @@ def fit_language_model(docs: DataFrame, text: str = "text") -> LanguageModel:
     """
     vocabulary, rare, n = _vocabulary(stage_table(token_counts(docs, text), "token-counts"))
     start = LogBilinearModel(vocabulary.frequency)
-    end = 0
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = LogBilinearModel(vocabulary.frequency)
         texts = (data for batch in batches for data in batch["data"])
-        tokens = model.train((_contexts(b, classes, end), classes) for b, _, classes in vocabulary.blocks(texts))
+        tokens = model.train((_contexts(block), block.classes) for block in vocabulary.blocks(texts))
         yield pd.DataFrame({"tokens": [tokens], "weights": [model.packed().tobytes()]})
 
     trained = docs.select(text_bytes(text).alias("data")).mapInPandas(train, "tokens long, weights binary")
@@ -291,22 +325,19 @@ def _scores(data: Column, model: LanguageModel) -> Column:
     @F.pandas_udf(SCORED)
     def score(texts: pd.Series) -> pd.DataFrame:
         parts = []
-        for block, rows, classes in vocabulary.blocks(texts):
-            known = rows >= 0
-            base = np.where(known, vocabulary.log_count[rows], 0.0) - vocabulary.log_total
-            own = np.where(known, vocabulary.log_share[rows], vocabulary.unseen[classes])
-            own += classes_model.log_probabilities(_contexts(block, classes, 0), classes)
-            lengths = np.fromiter(map(len, block), dtype=np.int64, count=len(block))
-            first = np.cumsum(lengths) - lengths
-            at = iter(known.tolist())
+        for block in vocabulary.blocks(texts):
+            known, first = block.rows >= 0, block.starts
+            base = np.where(known, vocabulary.log_count[block.rows], 0.0) - vocabulary.log_total
+            own = np.where(known, vocabulary.log_share[block.rows], vocabulary.unseen[block.classes])
+            own += classes_model.log_probabilities(_contexts(block), block.classes)
             parts.append(
                 pd.DataFrame(
                     {
-                        "n_tokens": lengths,
+                        "n_tokens": block.lengths,
                         "n_known": np.add.reduceat(known.astype(np.int64), first),
                         "base_score": np.add.reduceat(base, first),
                         "score": np.add.reduceat(own, first),
-                        "rare": [[t for t in text if not next(at)] for text in block],
+                        "rare": block.rare_by_text(),
                     }
                 )
             )

@@ -64,7 +64,7 @@ def with_row_numbers(df: DataFrame, name: str) -> DataFrame:
 def _block_matrix(rows: DataFrame, number: str, vector: Column, size: int) -> BlockMatrix:
     indexed = rows.select(F.col(number).alias("index"), array_to_vector(vector).alias("vector"))
     matrix = IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(indexed, "vector"))
-    return matrix.toBlockMatrix(max(1, BLOCK_NUMBERS // size), size)
+    return matrix.toBlockMatrix(max(1, BLOCK_NUMBERS // size), size).cache()
 
 
 def _scatter(matrix: BlockMatrix) -> np.ndarray:
