@@ -32,13 +32,13 @@ from lexprofile.llm.columns import carried, restored
 from lexprofile.llm.words import text_bytes
 from lexprofile.session import stage_table
 
-CLASSES = 128
-OWN_CLASS = 64
+CLASSES = 256
+OWN_CLASS = 128
 KNOWN_TOKENS = 50_000
 BEFORE = 4
 SIZE = 16
 NOISE = 32
-BATCH = 2048
+BATCH = 1024
 RATE = 0.05
 # Texts are taken together up to so many tokens, and counted up to so many different ones.
 BLOCK = 100_000

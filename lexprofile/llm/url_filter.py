@@ -1,10 +1,11 @@
 """Allow or block URLs by written rules, and by rules mined from the URLs that those decide.
 
 A written rule names a host and the beginning of a path.  The URLs it fits are
-labelled examples: combinations of host and path tokens are sought that occur
-often enough and nearly always with the same verdict.  A combination is
-dropped when a part of it is as reliable.  What is left is indexed by each
-combination's rarest token and decides the URLs that no written rule fits.
+labelled examples, and Spark's FP-growth finds the combinations of host and path
+tokens that occur often enough and nearly always with the same verdict.  A
+combination is dropped when a part of it is as reliable.  What is left is
+indexed by each combination's rarest token and decides the URLs that no written
+rule fits.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,91 +65,75 @@ def url_tokens(host: Column, path: Column) -> Column:
 
 
 def fitting_rules(tokens: DataFrame, rules: DataFrame) -> DataFrame:
-    """Join each row of ``tokens`` with the mined rules whose tokens it all has."""
+    """Join each row of ``tokens`` with the mined rules that fit: it has a token for each of their needs."""
+    rarest = F.element_at("tokens_for", F.array_position("needs", F.col("rarest")).cast("int"))
     return (
         tokens.withColumn("_token", F.explode("tokens"))
-        .join(rules.withColumnRenamed("rarest", "_token"), "_token")
-        .where(F.size(F.array_except("needs", "tokens")) == 0)
+        .join(rules.withColumn("_token", F.explode(rarest)).drop("rarest"), "_token")
+        .where(F.forall("tokens_for", lambda same: F.arrays_overlap(same, "tokens")))
         .drop("_token")
     )
 
 
-def _extended(urls: DataFrame, found: DataFrame) -> DataFrame:
-    """Each row with every combination that has one more, later token of the row than one ``found`` in it."""
-    later = F.filter("tokens", lambda t: t > F.element_at("needs", -1))
-    return urls.join(F.broadcast(found.select("needs")), "needs").select(
-        "tokens", *VERDICTS, F.explode(F.transform(later, lambda t: F.concat("needs", F.array(t)))).alias("needs")
-    )
-
-
-def _telling(found: DataFrame, parts: DataFrame) -> DataFrame:
-    """The combinations that fit fewer URLs than each of their ``parts`` with one token less."""
-    part = F.explode(F.transform("needs", lambda t: F.array_remove("needs", t))).alias("part")
-    fewer = (
-        found.select("needs", F.col("n").alias("_n"), part)
-        .join(F.broadcast(parts.select(F.col("needs").alias("part"), "n")), "part")
-        .where("n > _n")
-        .groupBy("needs").count()
-        .where(F.col("count") == F.size("needs"))
-    )
-    return found.join(fewer, "needs", "left_semi")
-
+def merged_tokens(labelled: DataFrame, least: int) -> DataFrame:
+    """(item, tokens): the tokens with ``least`` URLs of one verdict, those of the very same URLs as one item.
 
-def frequent_combinations(labelled: DataFrame, least: int) -> DataFrame:
-    """(needs, n and a count for each verdict) of token combinations with ``least`` URLs of one verdict.
-
-    Combinations grow by a token at a time.  Those that cannot give a better
-    rule than a part of them are left out, with all that contain them: they fit
-    the same URLs as the part, or the part's URLs all have one verdict.  So
-    tokens that always come together cost little, however many a URL has.
-    How many are found depends on the length of URLs, not on their number.
+    Tokens that always come together would multiply the combinations without
+    telling more.  An item has the name of its first token.  How many there are
+    depends on the length of URLs, not on their number.
     """
-    counts = [F.count_if(F.col("verdict") == v).alias(v) for v in VERDICTS]
-    sums = [F.sum(v).alias(v) for v in VERDICTS]
-    often = F.greatest(*VERDICTS) >= least
-    token = F.explode("tokens").alias("token")
-    common = [r["token"] for r in labelled.select(token, "verdict").groupBy("token").agg(*counts).where(often).collect()]
-    urls = stage_table(
-        labelled.select(F.filter("tokens", lambda t: t.isin(common)).alias("tokens"), "verdict")
-        .groupBy("tokens").agg(*counts),
-        "url-tokens",
+    urls = labelled.groupBy("tokens").agg(*(F.count_if(F.col("verdict") == v).alias(v) for v in VERDICTS))
+    marks = [F.bit_xor(F.xxhash64(F.lit(seed), "tokens")).alias(f"mark_{seed}") for seed in (1, 2)]
+    return (
+        urls.select("*", F.explode("tokens").alias("token"))
+        .groupBy("token").agg(*(F.sum(v).alias(v) for v in VERDICTS), *marks)
+        .where(F.greatest(*VERDICTS) >= least)
+        .groupBy(*VERDICTS, "mark_1", "mark_2")
+        .agg(F.min("token").alias("item"), F.collect_list("token").alias("tokens"))
+        .select("item", "tokens")
     )
-    grown = urls.select("*", F.explode(F.transform("tokens", lambda t: F.array(t))).alias("needs"))
-    found, open_parts = None, None
-    while True:
-        level = grown.groupBy("needs").agg(*sums).where(often).withColumn("n", sum(map(F.col, VERDICTS)))
-        level = stage_table(_telling(level, open_parts) if open_parts is not None else level, "url-combinations")
-        found = level if found is None else found.union(level)
-        open_parts = level.where(F.greatest(*VERDICTS) < F.col("n"))
-        if open_parts.isEmpty():
-            return found
-        grown = _extended(grown, open_parts)
 
 
 def mined_rules(labelled: DataFrame, least_support: float, least_confidence: float) -> DataFrame:
-    """(rarest, needs, mined, confidence, support) from (``tokens``, ``verdict``) rows, one for each URL.
+    """(rarest, needs, mined, confidence, support, tokens_for) from (``tokens``, ``verdict``) rows, one for each URL.
 
-    URLs with equal tokens all count, so a host weighs as much as it has pages.
+    ``needs`` are items of ``merged_tokens``, and ``tokens_for`` has the tokens
+    that stand for each.  URLs with equal tokens all count, so a host weighs as
+    much as it has pages.
     """
     total = labelled.count()
     least = max(1, math.ceil(least_support * total))
-    found = frequent_combinations(labelled, least)
-    single = found.where(F.size("needs") == 1).select(F.col("needs")[0].alias("rarest"), F.col("n").alias("freq"))
-    verdict = F.explode(F.array(*(F.struct(F.lit(v).alias("mined"), F.col(v).alias("fits")) for v in VERDICTS)))
-    rules = (
-        found.select("needs", "n", verdict.alias("_verdict"))
-        .select("needs", "_verdict.mined", (F.col("_verdict.fits") / F.col("n")).alias("confidence"), "_verdict.fits")
-        .where((F.col("fits") >= least) & (F.col("confidence") >= least_confidence))
-        .select("needs", "mined", "confidence", (F.col("fits") / F.lit(total)).alias("support"))
+    items = stage_table(merged_tokens(labelled, least), "url-items")
+    names = [r["item"] for r in items.select("item").collect()]
+    # No token begins like a verdict's item.
+    baskets = labelled.select(
+        F.concat(F.filter("tokens", lambda t: t.isin(names)), F.array(F.concat(F.lit("="), "verdict"))).alias("items")
     )
+    growth = FPGrowth(minSupport=(least - 0.5) / max(1, total), minConfidence=least_confidence)
+    model = growth.fit(stage_table(baskets, "url-baskets"))
+    single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("rarest"), "freq")
+    rules = model.associationRules.where(F.startswith(F.col("consequent")[0], F.lit("="))).select(
+        F.array_sort("antecedent").alias("needs"),
+        F.substring(F.col("consequent")[0], 2, 9).alias("mined"),
+        "confidence",
+        "support",
+    )
+    rule = ["needs", "mined", "confidence", "support"]
     rarest = (
-        rules.select("*", F.explode("needs").alias("rarest"))
+        rules.select("*", F.posexplode("needs").alias("_no", "rarest"))
         .join(single, "rarest")
-        .groupBy("needs", "mined", "confidence", "support")
-        .agg(F.min_by("rarest", F.struct("freq", "rarest")).alias("rarest"))
+        .join(items.withColumnRenamed("item", "rarest"), "rarest")
+        .groupBy(*rule)
+        .agg(
+            F.min_by("rarest", F.struct("freq", "rarest")).alias("rarest"),
+            F.transform(F.array_sort(F.collect_list(F.struct("_no", "tokens"))), lambda x: x["tokens"]).alias("tokens_for"),
+        )
     )
     rarest = stage_table(rarest, "url-rules")
-    parts = rarest.select("rarest", "needs", F.col("confidence").alias("_as_sure"), F.col("mined").alias("_mined"))
+    parts = rarest.select(
+        "rarest", "needs", F.transform("needs", lambda t: F.array(t)).alias("tokens_for"),
+        F.col("confidence").alias("_as_sure"), F.col("mined").alias("_mined"),
+    )
     implied = (
         fitting_rules(rarest.select(F.col("needs").alias("tokens"), "mined", "confidence"), parts)
         .where((F.size("needs") < F.size("tokens")) & F.expr("_mined = mined and _as_sure >= confidence"))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lexprofile.llm.mixing import mixed
-from lexprofile.llm.neighbours import OneBitCodes, nearest_neighbours
+from lexprofile.llm.neighbours import encoded, estimated, nearest_neighbours
 from lexprofile.llm.quality import repeated_words, with_quality
 from lexprofile.llm.sharding import permuted, shuffled_shards
 from lexprofile.llm.url_filter import UrlRule, judged, mined_rules
@@ -123,6 +123,15 @@ def test_pages_with_long_titles_give_rules(spark):
     assert (found["rule"], found["verdict"], found["confidence"]) == (None, "block", 1.0)
 
 
+def test_tokens_that_always_come_together_stand_for_each_other(spark):
+    urls = [f"http://s{i}.com/spam/one-two-{'red' if i % 2 else 'blue'}" for i in range(60)]
+    urls += [f"http://s{i}.org/news/one-{i}" for i in range(60)]
+    pages = spark.createDataFrame([(u,) for u in [*urls, "http://y.net/two", "http://y.net/one"]], "url string")
+    found = {r["url"]: r for r in judged(pages, RULES).where("rule is null").collect()}
+    assert (found["http://y.net/two"]["verdict"], found["http://y.net/two"]["confidence"]) == ("block", 1.0)
+    assert (found["http://y.net/one"]["verdict"], found["http://y.net/one"]["confidence"]) == ("allow", None)
+
+
 def test_mined_rules_match_brute_force(spark):
     rng = random.Random(8)
     rows = []
@@ -193,5 +202,9 @@ def test_one_bit_estimates_stay_within_bounds():
     rng = np.random.default_rng(7)
     units = rng.normal(size=(500, 64))
     units /= np.linalg.norm(units, axis=1)[:, None]
-    guess, error = OneBitCodes(units).estimate(units[:50])
-    assert (np.abs(guess - units[:50] @ units.T) <= error).mean() > 0.999
+    center = units.mean(axis=0)
+    guess, error = estimated(units[:50], encoded(units, center), center)
+    exact = units[:50] @ units.T
+    assert (np.abs(guess - exact) <= error).mean() > 0.999
+    # The bounds rule out most vectors that are far from being the fifth nearest.
+    assert (guess + error >= np.sort(exact, axis=1)[:, -6:-5]).mean() < 0.1
