@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexprofile.operators.bands import (
@@ -32,7 +32,8 @@ from lexprofile.operators.bands import (
 )
 from lexprofile.operators.profile import ranked_terms
 from lexprofile.operators.ranking import null_safe_join
-from lexprofile.session import run_folder
+from lexprofile.plans import sql
+from lexprofile.session import run_folder, stage_table
 from lexprofile.sources.files import text_line_scan, text_line_scan_with_path
 from lexprofile.sources.tables import current_versions, read_buckets, read_lines, read_objects
 
@@ -350,24 +351,24 @@ def text_file_report(
     return report
 
 
-def text_folder_reports(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
-    """Profile every text file under ``path`` in one run, with one report for each.
+def text_folder_reports(
+    spark: SparkSession, path: str, out_dir: str, cap_rare_letters_at_vocabulary: bool = False
+) -> DataFrame:
+    """Profile every text file under ``path``, a folder or a single file, in one run with one report for each.
 
-    A report is written as ``<out_dir>/folder=<folder>/report=output-<name>``.
-    Files without any line get none.  Returns (folder, report, line) of all
-    reports.
+    A report is titled with the file's name and written as
+    ``<out_dir>/folder=<folder>/report=output-<name>``, replacing an earlier
+    one.  Files without any line get none.  Returns (folder, file_name, line_no,
+    line) of all reports.
     """
-    keys = ["folder", "report"]
-    lines = text_line_scan_with_path(spark, path).withColumns(
-        {
-            "folder": F.regexp_extract("file_path", "(?s)(.*)/", 1),
-            "report": F.concat(F.lit("output-"), "file_name"),
-        }
-    )
-    bands, bounds, sizes = profile_for_report(lines, keys)
-    titles = lines.select(*keys, F.col("file_path").alias("title")).distinct()
-    write_reports(render_report(bands, bounds, sizes, titles, keys), out_dir, keys)
-    return spark.read.text(out_dir).select(*keys, F.col("value").alias("line"))
+    keys = ["folder", "file_name"]
+    lines = text_line_scan_with_path(spark, path).withColumn("folder", F.regexp_extract("file_path", "(?s)(.*)/", 1))
+    bands, bounds, sizes = profile_for_report(lines, keys, cap_rare_letters_at_vocabulary)
+    titles = lines.select(*keys, F.col("file_name").alias("title")).distinct()
+    report = stage_table(render_report(bands, bounds, sizes, titles, keys), "folder-reports")
+    named = report.select("folder", F.concat(F.lit("output-"), "file_name").alias("report"), "line_no", "line")
+    write_reports(named, out_dir, ["folder", "report"])
+    return report
 
 
 # Queries.
@@ -457,31 +458,118 @@ def largest_object_frequency_report(spark: SparkSession, folder: str) -> DataFra
     return object_frequency_report(spark, folder, bucket, key, run_folder(spark, "objects"))
 
 
-def all_object_reports(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
-    """Reports of every live object in one run, written per bucket as ``output-<key>``.
+def write_object_reports(
+    spark: SparkSession, folder: str, root: str, cap_rare_letters_at_vocabulary: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Write the report of every live object, per bucket as ``output-<key>``, in one run.
 
     The profile and the rendering are keyed by the current ``version_id`` of
     each live object, a single integer, so every shuffle and join of the
     ranking works on one narrow key; the bucket and report names are
     attached to the finished lines just before they are written.
 
-    Returns (bucket_name, report, line) of all written reports.
+    Returns the band rows (version_id, unit, band, rank, term, frequency) and
+    the reported objects (version_id, bucket_id, object_key, bucket_name, report, title).
     """
-    root = store_root or run_folder(spark, "objects")
     live = current_versions(read_objects(spark, folder)).where(~F.col("is_delete_marker"))
     names = read_buckets(spark, folder, ("bucket_id", "bucket_name"))
     targets = live.join(names, "bucket_id").select(
         "version_id",
+        "bucket_id",
+        "object_key",
         "bucket_name",
         F.concat(F.lit("output-"), F.col("object_key")).alias("report"),
         F.concat(F.lit("s3a://"), F.col("bucket_name"), F.lit("/"), F.col("object_key")).alias("title"),
     )
-    keys = ["bucket_name", "report"]
     lines = read_lines(spark, folder, ("line_id", "version_id", "text")).join(
         targets.select("version_id"), "version_id", "left_semi"
     )
-    bands, bounds, sizes = profile_for_report(lines, ["version_id"], groups=targets.select("version_id"))
+    bands, bounds, sizes = profile_for_report(
+        lines, ["version_id"], cap_rare_letters_at_vocabulary, groups=targets.select("version_id")
+    )
     report = render_report(bands, bounds, sizes, targets.select("version_id", "title"), ["version_id"])
-    named = report.join(targets.select("version_id", *keys), "version_id").drop("version_id")
-    write_reports(named, root, keys)
+    named = report.join(targets.select("version_id", "bucket_name", "report"), "version_id").drop("version_id")
+    write_reports(named, root, ["bucket_name", "report"])
+    return bands, targets
+
+
+def all_object_reports(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Write the reports of all live objects and return (bucket_name, report, line) as read back."""
+    root = store_root or run_folder(spark, "objects")
+    write_object_reports(spark, folder, root)
     return spark.read.text(root).select("bucket_name", "report", F.col("value").alias("line"))
+
+
+def read_band_rows(spark: SparkSession, root: str) -> DataFrame:
+    """(bucket_name, report, unit, band, rank, term, frequency): the table rows printed in written object reports.
+
+    A row belongs to the last heading above it, such as ``Popular Words``.
+    """
+    keys = ["bucket_name", "report"]
+    printed = spark.read.schema("value string, bucket_name string, report string").text(root)
+    # Parts of one file may be read by different tasks, each in the order of its lines.
+    place = [F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()]
+    heading = F.regexp_extract("value", r"\A(Popular|Common|Rare) (Word|Letter)s\z", 0)
+    cells = r"\A\| *([0-9]+)\| *([a-z]+(?:\.\.\.)?)\| *([0-9]+)\|\z"
+    rows = stage_table(
+        printed.select(*keys, F.struct(*place).alias("place"), "value", F.when(heading != "", heading).alias("heading"))
+        .where(F.col("heading").isNotNull() | F.col("value").rlike(cells)),
+        "report-rows",
+    )
+    above = Window.partitionBy(*keys).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    title = F.split(F.lower(F.last("heading", ignorenulls=True).over(above)), " ")
+    return rows.withColumn("title", title).where("heading is null").select(
+        *keys,
+        F.regexp_replace(F.col("title")[1], "s$", "").alias("unit"),
+        F.col("title")[0].alias("band"),
+        F.regexp_extract("value", cells, 1).cast("long").alias("rank"),
+        F.regexp_extract("value", cells, 2).alias("term"),
+        F.regexp_extract("value", cells, 3).cast("long").alias("frequency"),
+    )
+
+
+def compare_band_rows(found: DataFrame, expected: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of either table as printed, with ``matches``: whether both have the row with equal cells.
+
+    Where only ``expected`` has a row, the row is missing in the report.
+    """
+    on = [*keys, "unit", "band", "rank"]
+    sides = [df.select(*on, F.struct("term", "frequency").alias(side)) for df, side in ((found, "f"), (expected, "e"))]
+    both = sides[0].join(sides[1], on, "full")
+    row = F.coalesce("f", "e")
+    return both.select(*on, row["term"].alias("term"), row["frequency"].alias("frequency"), F.col("f").eqNullSafe(F.col("e")).alias("matches"))
+
+
+def report_round_trip_by_object(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Write every live object's report, read it back and check each table row against the bands it came from.
+
+    Returns (bucket_id, object_key, unit, band, rank, term, frequency, matches);
+    a row that is missing, extra or changed does not match.  Rare letters also
+    end at the number of distinct words, as the original job printed them.
+    """
+    root = store_root or run_folder(spark, "objects")
+    bands, targets = write_object_reports(spark, folder, root, cap_rare_letters_at_vocabulary=True)
+    keys = ["bucket_name", "report"]
+    expected = bands.join(targets.select("version_id", *keys), "version_id").withColumn("term", _cell(F.col("term")))
+    checked = compare_band_rows(read_band_rows(spark, root), expected, keys)
+    return checked.join(targets.select("bucket_id", "object_key", *keys), keys).select(
+        "bucket_id", "object_key", "unit", "band", "rank", "term", "frequency", "matches"
+    )
+
+
+# Reference SQL (DuckDB).
+
+REPORT_ROUND_TRIP_BY_OBJECT_SQL = sql.with_corpus(
+    """live AS (SELECT bucket_id, object_key, version_id FROM text_objects
+  QUALIFY row_number() OVER (PARTITION BY bucket_id, object_key ORDER BY version_no DESC, version_id DESC) = 1
+      AND NOT is_delete_marker)""",
+    """terms AS (SELECT version_id, 'word' AS unit, word AS term FROM words JOIN live USING (version_id)
+  UNION ALL SELECT version_id, 'letter', letter FROM letters JOIN live USING (version_id))""",
+    sql.ranked_cte("r", "terms", "version_id, unit"),
+    "vocabulary AS (SELECT version_id, max(n) FILTER (WHERE unit = 'word') AS n_words FROM r GROUP BY ALL)",
+    "bands AS (" + sql.bands_union("r", "version_id, unit, {band} AS band, rank, term, frequency") + ")",
+) + """
+SELECT bucket_id, object_key, unit, band, rank, CASE WHEN length(term) > 100 THEN term[:97] || '...' ELSE term END AS term,
+       frequency, true AS matches
+FROM bands JOIN live USING (version_id) JOIN vocabulary USING (version_id)
+WHERE unit = 'word' OR band <> 'rare' OR rank <= coalesce(n_words, 0)"""

@@ -16,6 +16,7 @@ from lexprofile.operators.bands import band_filter
 from lexprofile.operators.frequency import letter_frequency, word_frequency, word_occurrences
 from lexprofile.operators.ranking import rank_terms, top_k
 from lexprofile.plans import sql
+from lexprofile.session import stage_table
 from lexprofile.sources.tables import lines_with_bucket, read_lines, read_objects
 
 
@@ -85,6 +86,43 @@ def letter_share_by_bucket(spark: SparkSession, folder: str) -> DataFrame:
     return freq.select("bucket_id", "letter", "frequency", (F.col("frequency") / total).alias("share"))
 
 
+def version_letter_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """(version_id, previous_version_id, letter, previous_share, share, change) between versions of an object.
+
+    Delete markers are passed over.  A share is null in a version without letters.
+    """
+    objects = read_objects(spark, folder, ("version_id", "bucket_id", "object_key", "version_no", "is_delete_marker"))
+    earlier = Window.partitionBy("bucket_id", "object_key").orderBy("version_no", "version_id")
+    pairs = (
+        objects.where(~F.col("is_delete_marker"))
+        .select("version_id", F.lag("version_id").over(earlier).alias("previous_version_id"))
+        .where("previous_version_id is not null")
+    )
+    counts = letter_frequency(_lines(spark, folder), ["version_id"])
+    total = F.sum("frequency").over(Window.partitionBy("version_id"))
+    shares = stage_table(counts.select("version_id", "letter", (F.col("frequency") / total).alias("share")), "letter-shares")
+    versions = shares.select("version_id").distinct()
+    sides = [
+        pairs.join(shares.select(F.col("version_id").alias(side), "letter", F.col("share").alias("_share")), side)
+        .select(*pairs.columns, "letter", "_share", F.lit(side).alias("side"))
+        for side in pairs.columns
+    ]
+
+    def share(side: str) -> F.Column:
+        return F.sum(F.when(F.col("side") == side, F.col("_share")))
+
+    found = sides[0].unionByName(sides[1]).groupBy(*pairs.columns, "letter").agg(
+        share("version_id").alias("_share"), share("previous_version_id").alias("_previous")
+    )
+    for side in pairs.columns:
+        known = versions.select(F.col("version_id").alias(side), F.lit(0.0).alias(f"_none_{side}"))
+        found = found.join(known, side, "left")
+    now, before = F.coalesce("_share", "_none_version_id"), F.coalesce("_previous", "_none_previous_version_id")
+    return found.select(
+        *pairs.columns, "letter", before.alias("previous_share"), now.alias("share"), (now - before).alias("change")
+    )
+
+
 def bucket_rank_shift(spark: SparkSession, folder: str) -> DataFrame:
     """(bucket_id, word, bucket_rank, corpus_rank, shift) for each bucket's popular words."""
     lines = _lines(spark, folder)
@@ -225,3 +263,16 @@ x AS (SELECT bucket_id, object_key, word, rank AS cr, NULL::BIGINT AS pr FROM pa
 SELECT bucket_id, object_key, word, max(cr) IS NOT NULL AS in_current, max(pr) IS NOT NULL AS in_previous,
        max(cr) AS current_rank, max(pr) AS previous_rank
 FROM x GROUP BY bucket_id, object_key, word"""
+
+VERSION_LETTER_DRIFT_SQL = sql.with_corpus() + """,
+pairs AS (SELECT version_id, lag(version_id) OVER (PARTITION BY bucket_id, object_key ORDER BY version_no, version_id) AS previous_version_id
+          FROM text_objects WHERE NOT is_delete_marker),
+counts AS (SELECT version_id, letter, count(*) AS n FROM letters GROUP BY ALL),
+totals AS (SELECT version_id, sum(n) AS total FROM counts GROUP BY ALL),
+found AS (SELECT DISTINCT p.version_id, previous_version_id, letter
+         FROM pairs p JOIN counts c ON c.version_id IN (p.version_id, previous_version_id) WHERE previous_version_id IS NOT NULL)
+SELECT b.version_id, b.previous_version_id, b.letter, coalesce(p.n, 0) / pt.total AS previous_share,
+       coalesce(c.n, 0) / ct.total AS share, coalesce(c.n, 0) / ct.total - coalesce(p.n, 0) / pt.total AS change
+FROM found b LEFT JOIN counts c ON c.version_id = b.version_id AND c.letter = b.letter
+LEFT JOIN counts p ON p.version_id = b.previous_version_id AND p.letter = b.letter
+LEFT JOIN totals ct ON ct.version_id = b.version_id LEFT JOIN totals pt ON pt.version_id = b.previous_version_id"""

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import Row
 
 from lexprofile.plans import report
@@ -227,11 +228,17 @@ def test_text_folder_to_reports(spark, scratch_dir):
         with open(f"{folder}/{name}", "w") as file:
             file.write(text)
     out = tempfile.mkdtemp(dir=scratch_dir)
-    found = report.text_folder_reports(spark, folder, out).collect()
+    found = report.text_folder_reports(spark, folder, out).orderBy("line_no").collect()
     for name, text in texts.items():
         sub, _, last = f"{folder}/{name}".rpartition("/")
-        got = [r.line for r in found if r.folder.endswith(sub) and r.report == f"output-{last}"]
-        assert got == _render(spark, [text], False, f"file:{sub}/{last}")
+        got = [r.line for r in found if r.folder.endswith(sub) and r.file_name == last]
+        assert got == _render(spark, [text], False, last)
+        (single,) = {r.folder for r in found if r.folder.endswith(sub)}
+        written = spark.read.text(out).where((F.col("folder") == single) & (F.col("report") == f"output-{last}"))
+        assert [r.value for r in written.collect()] == got
+    again = report.text_folder_reports(spark, f"{folder}/c+d.txt", out).orderBy("line_no").collect()
+    assert [r.line for r in again] == _render(spark, ["r2d2"], False, "c+d.txt")
+    assert spark.read.text(out).count() == len(found)
 
 
 def test_object_profile_of_live_missing_and_deleted_objects(spark, scratch_dir):
