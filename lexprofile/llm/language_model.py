@@ -39,6 +39,10 @@ BEFORE = 4
 SIZE = 16
 NOISE = 32
 BATCH = 1024
+# Rows of class probabilities worked on together, few enough for a processor's cache.
+CACHED = 128
+# A token lowers a later class's log odds by at most this much, so that a product of all stays above zero.
+LEAST = -20.0
 RATE = 0.05
 # Texts are taken together up to so many tokens, and counted up to so many different ones.
 BLOCK = 100_000
@@ -121,13 +125,14 @@ def _contexts(block: Block) -> np.ndarray:
 
 
 def _summed_by(ids: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Sum of ``rows`` for each class in ``ids``."""
-    counts = np.bincount(ids, minlength=CLASSES)
+    """For each line of class ``ids``, the sum of ``rows`` for every class."""
+    places = (ids + np.arange(len(ids), dtype=np.int16)[:, None] * CLASSES).ravel()
+    counts = np.bincount(places, minlength=len(ids) * CLASSES)
     found = np.flatnonzero(counts)
     first = (np.cumsum(counts) - counts)[found]
-    total = np.zeros((CLASSES, rows.shape[1]), dtype=np.float32)
-    total[found] = np.add.reduceat(rows.take(np.argsort(ids, kind="stable"), axis=0), first, axis=0)
-    return total
+    total = np.zeros((len(counts), rows.shape[1]), dtype=np.float32)
+    total[found] = np.add.reduceat(rows.take(np.argsort(places, kind="stable") % len(rows), axis=0), first, axis=0)
+    return total.reshape(len(ids), CLASSES, -1)
 
 
 @dataclass
@@ -161,16 +166,25 @@ class LogBilinearModel:
         return sum(turned[i].take(context[i], axis=0) for i in range(BEFORE))
 
     def log_probabilities(self, context: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """Log to base 10 of each token's class given those before it."""
-        found = np.empty(len(classes))
-        for start in range(0, len(classes), BATCH):
-            part = slice(start, start + BATCH)
-            scores = self.predictions(context[:, part]) @ self.vectors.T
-            scores += self.bias
-            scores -= scores.max(axis=1, keepdims=True)
-            own = scores[np.arange(len(scores)), classes[part]]
-            found[part] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
-        return found / np.log(10)
+        """Log to base 10 of each token's class given those before it.
+
+        Scores are sums over the distances, so their exponentials are products:
+        one table for each distance has all factors, and no token needs
+        exponentials of its own.
+        """
+        added = self.vectors @ self.turns @ self.vectors.T
+        added = np.maximum(added - added.max(axis=2, keepdims=True), LEAST)
+        bias = self.bias - self.bias.max()
+        own = bias[classes] + sum(added[i][context[i], classes] for i in range(BEFORE))
+        factors, total = np.exp(added), np.empty(len(classes))
+        factors[0] *= np.exp(bias)
+        for start in range(0, len(classes), CACHED):
+            part = slice(start, start + CACHED)
+            first, *others = (factor.take(at, axis=0) for factor, at in zip(factors, context[:, part], strict=True))
+            for other in others[:-1]:
+                first *= other
+            total[part] = np.einsum("ij,ij->i", first, others[-1])
+        return (own - np.log(total)) / np.log(10)
 
     def train(self, blocks: Iterable[tuple[np.ndarray, np.ndarray]]) -> int:
         """One pass over blocks of (contexts, classes), in random order within each; returns the number of tokens."""
@@ -198,15 +212,11 @@ class LogBilinearModel:
         missed = 1 / (1 + np.exp(np.clip(real_odds, -30, 30)))[:, None]
         fooled = -1 / (1 + np.exp(np.clip(-noise_odds, -30, 30)))
         to_guess = missed * of_real + fooled @ of_noise
-        with_bias = _summed_by(real, np.hstack([missed * guess, missed]))
+        with_bias = _summed_by(real[None], np.hstack([missed * guess, missed]))[0]
         np.add.at(with_bias, noise, np.hstack([fooled.T @ guess, fooled.sum(axis=0)[:, None]]))
-        vectors, bias = with_bias[:, :-1], with_bias[:, -1]
-        turns = np.empty_like(self.turns)
-        for i in range(BEFORE):
-            summed = _summed_by(context[i], to_guess)
-            turns[i] = self.vectors.T @ summed
-            vectors = vectors + summed @ self.turns[i].T
-        return vectors / len(real), turns / len(real), bias / len(real)
+        summed = _summed_by(context, to_guess)
+        vectors = with_bias[:, :-1] + (summed @ self.turns.transpose(0, 2, 1)).sum(axis=0)
+        return vectors / len(real), self.vectors.T @ summed / len(real), with_bias[:, -1] / len(real)
 
 
 def token_counts(docs: DataFrame, text: str = "text") -> DataFrame:
