@@ -182,16 +182,38 @@ def _word_table(lines):
 
 def test_stored_bands_do_not_grow_with_the_number_of_batches(spark, split_lines):
     _, paths = split_lines
-    sizes = []
     for files_per_batch in (1, 6):
         work = tempfile.mkdtemp(prefix="stream-bands-")
         _feed(paths, 6, f"{work}/in")
         run_version_band_stream(line_stream(spark, f"{work}/in", files_per_batch), f"{work}/c", f"{work}/b", f"{work}/ck")
-        for table in ("c", "b"):
-            turns = [spark.read.parquet(f"{work}/{table}/{turn}").count() for turn in os.listdir(f"{work}/{table}")]
-            assert len(turns) <= 2
-            sizes.append(max(turns))
-    assert sizes[:2] == sizes[2:]
+        final = {"c": spark.read.parquet(f"{work}/c").select("version_id", "unit", "term").distinct().count()}
+        final["b/parts"] = read_version_bands(spark, f"{work}/b").count()
+        for table, rows in final.items():
+            stored = spark.read.parquet(f"{work}/{table}")
+            assert stored.select("part", "turn").distinct().groupBy("part").count().agg(F.max("count")).first()[0] <= 2
+            assert rows <= stored.count() <= 2 * rows
+
+
+def test_a_batch_rewrites_only_parts_with_its_versions(spark):
+    work = tempfile.mkdtemp(prefix="stream-bands-")
+    lines = spark.createDataFrame(
+        [(i, i % 50, 1, text, None) for i, text in enumerate(["a b b", None, "c c d"] * 50)],
+        "line_id long, version_id long, line_no long, text string, ingested_at timestamp",
+    )
+    more = lines.where("line_id = 7").withColumn("line_id", F.lit(1000).cast("long"))
+    more = more.withColumn("text", F.lit("b new words"))
+
+    def run(batch):
+        batch.coalesce(1).write.mode("append").parquet(f"{work}/in")
+        run_version_band_stream(line_stream(spark, f"{work}/in", 1), f"{work}/c", f"{work}/b", f"{work}/ck")
+        found = [os.path.join(root, f) for root, _, files in os.walk(f"{work}/b/parts") for f in files]
+        return {f for f in found if f.endswith(".parquet")}
+
+    first, second = run(lines), run(more)
+    assert first < second and len({os.path.dirname(f) for f in second - first}) == 1
+    want = band_profile(lines.unionByName(more), ["version_id"])
+    got = read_version_bands(spark, f"{work}/b")
+    assert _rows(got) == _rows(want.select(*got.columns))
 
 
 def test_closed_hours_equal_hourly_counts(spark):
