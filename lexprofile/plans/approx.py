@@ -6,7 +6,7 @@
 * Heavy-hitter words: Spark's frequent-items sketches, which track a fixed
   number of words and overestimate each by at most ``ITEMS_ERROR`` / that
   number of all words, whatever the data size.  The tasks' sketches are merged
-  in groups first; the word total comes from the same pass.
+  in groups, and these in groups again, so no task merges more than a few dozen; the word total comes from the same pass.
 * Line-length quantiles per bucket: Spark's ``percentile_approx`` sketch,
   which returns lengths of actual lines.
 """
@@ -26,7 +26,7 @@ from lexprofile.sources.tables import lines_with_bucket, read_lines, read_object
 DISTINCT_RSD = 0.01
 # Largest error of a frequent-items sketch, as a share of all items, times the items that it tracks.
 ITEMS_ERROR = 3.5
-SKETCH_GROUPS = 1000
+SKETCH_GROUPS = (1024, 32)
 
 
 def approx_distinct_words_by_bucket(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,12 +59,12 @@ def approx_frequent_words(
     """
     most_words, tracked = math.ceil(1 / (support - error)), math.ceil(ITEMS_ERROR / error)
     words = word_occurrences(read_lines(spark, folder, ("line_id", "text")))
-    sketches = words.groupBy(F.spark_partition_id() % SKETCH_GROUPS).agg(
-        F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"), F.count(F.lit(1)).alias("n")
-    )
-    merged = sketches.agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("n").alias("total")
+    many, few = SKETCH_GROUPS
+    sketches = words.groupBy((F.spark_partition_id() % many).alias("group")).agg(
+        F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"), F.count(F.lit(1)).alias("total")
     )
+    combined = F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("total").alias("total")
+    merged = sketches.groupBy(F.col("group") % few).agg(*combined).agg(*combined)
     return (
         merged.select("total", F.expr(f"inline(approx_top_k_estimate(sketch, {most_words}))"))
         .where(F.col("count") >= support * F.col("total"))

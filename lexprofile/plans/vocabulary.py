@@ -125,12 +125,13 @@ def version_letter_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def bucket_rank_shift(spark: SparkSession, folder: str) -> DataFrame:
     """(bucket_id, word, bucket_rank, corpus_rank, shift) for each bucket's popular words."""
-    lines = _lines(spark, folder)
-    corpus = rank_terms(word_frequency(lines), [], term="word").select(
+    per_version = stage_table(word_frequency(_lines(spark, folder), ["version_id"]), "version-words")
+    total = F.sum("frequency").alias("frequency")
+    corpus = rank_terms(per_version.groupBy("word").agg(total), [], term="word").select(
         "word", F.col("rank").alias("corpus_rank")
     )
-    bucket_lines = lines_with_bucket(lines, read_objects(spark, folder, ("version_id", "bucket_id")))
-    ranked = rank_terms(word_frequency(bucket_lines, ["bucket_id"]), ["bucket_id"], term="word")
+    with_bucket = lines_with_bucket(per_version, read_objects(spark, folder, ("version_id", "bucket_id")))
+    ranked = rank_terms(with_bucket.groupBy("bucket_id", "word").agg(total), ["bucket_id"], term="word")
     popular = ranked.where(band_filter("popular")).select("bucket_id", "word", F.col("rank").alias("bucket_rank"))
     out = popular.join(corpus, "word")
     return out.select(
