@@ -27,6 +27,8 @@ from sentencepiece import sentencepiece_model_pb2 as model_pb2
 SPACE = "▁"
 # A process remembers up to twice so many words, the latest ones, and so many pairs of pieces.
 KNOWN_WORDS, KNOWN_PAIRS = 100_000, 200_000
+# Longer words, such as encoded data or text without spaces, hardly come again and are not remembered.
+LONGEST_KNOWN = 64
 NEVER = float("-inf")
 # Runs of letters and runs of other characters, each with the spaces before it.
 LETTER, OTHER = r"[^\W\d_²]", f"(?:[^\\w{SPACE}]|[\\d_²])"
@@ -56,6 +58,8 @@ class PieceCodec:
             or not proto.trainer_spec.byte_fallback
         ):
             raise ValueError("only BPE models with byte fallback and unchanged text are supported")
+        if any(p.type == Piece.USER_DEFINED for p in proto.pieces):
+            raise ValueError("pieces defined by the user are not supported")
         self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == Piece.NORMAL}
         if any(re.search(CROSSING, piece) for piece in self.ids):
             raise ValueError("pieces that join letters with other characters are not supported")
@@ -166,6 +170,8 @@ class PieceCodec:
                 else:
                     found.extend(self.byte_ids[b] for b in piece.encode())
             packed = np.array(found, dtype=np.int32).tobytes()
+        if len(word) > LONGEST_KNOWN:
+            return packed
         if len(self.known) >= KNOWN_WORDS:
             self.known_before, self.known = self.known, {}
         self.known[word] = packed

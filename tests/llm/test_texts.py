@@ -13,6 +13,7 @@ import pytest
 import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
 from lexprofile.llm.components import connected_components
 from lexprofile.llm.personal_data import KINDS, candidate_spans, masked, with_personal_data
@@ -176,6 +177,20 @@ def codecs():
     return PieceCodec(read_model(MODEL)), sentencepiece.SentencePieceProcessor(model_file=MODEL)
 
 
+def test_long_words_are_not_remembered(codecs):
+    codec, library = codecs
+    text = "x7" * 500 + " " + "ab" * 5000 + " short"
+    assert codec.encode(text).tolist() == library.encode(text)
+    assert max(map(len, [*codec.known, *codec.known_before])) <= 64
+
+
+def test_models_with_pieces_of_the_user_are_refused():
+    proto = model_pb2.ModelProto.FromString(read_model(MODEL))
+    proto.pieces[-1].type = model_pb2.ModelProto.SentencePiece.USER_DEFINED
+    with pytest.raises(ValueError, match="defined by the user"):
+        PieceCodec(proto.SerializeToString())
+
+
 def test_pieces_match_the_library(codecs):
     own, library = codecs
     rng = random.Random(5)
