@@ -216,6 +216,33 @@ def test_a_batch_rewrites_only_parts_with_its_versions(spark):
     assert _rows(got) == _rows(want.select(*got.columns))
 
 
+def test_only_line_ids_are_kept_in_the_state_of_the_band_stream(spark, split_lines):
+    _, paths = split_lines
+    work = tempfile.mkdtemp(prefix="stream-bands-")
+    _feed(paths, 3, f"{work}/in")
+    query = run_version_band_stream(line_stream(spark, f"{work}/in", 1), f"{work}/c", f"{work}/b", f"{work}/ck")
+    assert [s["operatorName"] for s in query.lastProgress["stateOperators"]] == ["dedupe"]
+
+
+def test_a_repeated_batch_counts_its_lines_once(spark, split_lines):
+    _, paths = split_lines
+    work = tempfile.mkdtemp(prefix="stream-bands-")
+    _feed(paths, 3, f"{work}/in")
+
+    def run():
+        run_version_band_stream(line_stream(spark, f"{work}/in", 1), f"{work}/c", f"{work}/b", f"{work}/ck")
+        return _rows(read_version_bands(spark, f"{work}/b"))
+
+    want = run()
+    # As if the stream had stopped after the last batch was stored but before it was marked as done.
+    last = max((f for f in os.listdir(f"{work}/ck/commits") if f.isdigit()), key=int)
+    assert int(last) > 0
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(f"{work}/ck/commits/{name}"):
+            os.remove(f"{work}/ck/commits/{name}")
+    assert run() == want
+
+
 def test_closed_hours_equal_hourly_counts(spark):
     closed = watermark_word_counts(spark, data_dir("sf0.01"))
     hourly = hourly_word_counts(spark, data_dir("sf0.01"))
