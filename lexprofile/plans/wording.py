@@ -2,36 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexprofile.functions.text import is_word, lower_text, strip_bom, tokens_of
 from lexprofile.operators.bands import band_filter
-from lexprofile.operators.ordered import in_order, with_previous
 from lexprofile.operators.profile import ranked_words
 from lexprofile.plans import sql
 from lexprofile.session import stage_table
-from lexprofile.sources.tables import read_lines
+from lexprofile.sources.tables import block_of, in_blocks, read_lines
 
 
 def word_pairs(lines: DataFrame) -> DataFrame:
     """(first_word, second_word) for every two words that follow each other in a version's text.
 
-    ``lines`` has version_id, line_no, line_id and text.  The last token of a
-    line comes before the first of the next line that has any.  A token that is
-    not a word keeps its place, so its neighbours are no pair.
+    ``lines`` has version_id, line_no, line_id and text; copies of a line count
+    once.  The last token of a line comes before the first of the next line that
+    has any.  A token that is not a word keeps its place, so its neighbours are
+    no pair.  Lines are put in order within blocks of a version; the tokens at
+    the borders of the blocks are paired on their own.
     """
-    order = ["version_id", "line_no", "line_id"]
-    tokens = lines.select(*order, tokens_of(lower_text(strip_bom("text"))).alias("tokens")).where(F.size("tokens") > 0)
-    tokens = tokens.withColumn("last", F.element_at("tokens", -1))
-    follow = with_previous(in_order(tokens, order, "line-tokens"), order, ["version_id", "last"], "before")
-    joined = F.when(
-        F.col("before.version_id") == F.col("version_id"), F.concat(F.array("before.last"), "tokens")
-    ).otherwise(F.col("tokens"))
-    pairs = follow.select(joined.alias("t")).select(
+
+    def with_tokens(lines: DataFrame) -> DataFrame:
+        tokens = tokens_of(lower_text(strip_bom("text"))).alias("tokens")
+        return lines.select("version_id", "block", "line_no", "line_id", tokens).where(F.size("tokens") > 0)
+
+    block = Window.partitionBy("version_id", "block").orderBy("line_no", "line_id")
+    before = F.lag(F.element_at("tokens", -1)).over(block)
+    follow = with_tokens(in_blocks(lines)).select("tokens", before.alias("before"))
+    joined = follow.select(F.when(F.col("before").isNull(), F.col("tokens")).otherwise(F.concat(F.array("before"), "tokens")).alias("t"))
+    within = joined.select(
         F.explode(F.arrays_zip(F.col("t").alias("first_word"), F.slice("t", F.lit(2), F.size("t")).alias("second_word")))
+    ).select("col.*")
+
+    place = F.struct("line_no", "line_id")
+    borders = with_tokens(lines.withColumn("block", block_of("line_no"))).groupBy("version_id", "block").agg(
+        F.min_by(F.col("tokens")[0], place).alias("first"), F.max_by(F.element_at("tokens", -1), place).alias("last")
+    )
+    across = borders.select(
+        F.lag("last").over(Window.partitionBy("version_id").orderBy("block")).alias("first_word"),
+        F.col("first").alias("second_word"),
     )
-    return pairs.select("col.*").where(is_word("first_word") & is_word("second_word"))
+    return within.unionByName(across).where(is_word("first_word") & is_word("second_word"))
 
 
 def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +51,7 @@ def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
 
     ``association`` is 1 when the two words only occur together, in this order.
     """
-    lines = read_lines(spark, folder, ("line_id", "version_id", "line_no", "text"))
+    lines = read_lines(spark, folder, ("line_id", "version_id", "line_no", "text"), dedupe=False)
     pairs = stage_table(
         word_pairs(lines).groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("frequency")), "word-pairs"
     )
