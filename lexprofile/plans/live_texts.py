@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lexprofile.operators.frequency import word_frequency, word_occurrences
 from lexprofile.plans import sql
 from lexprofile.session import run_folder, stage_table
-from lexprofile.sources.tables import current_versions, read_lines, read_objects
+from lexprofile.sources.tables import current_versions, in_blocks, read_lines, read_objects
 
 
 def live_objects(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,11 +49,13 @@ def index_words(spark: SparkSession, folder: str) -> DataFrame:
     ``line_nos`` has the number of each line with the word once, in order.
     """
     live = live_objects(spark, folder)
-    lines = read_lines(spark, folder, ("line_id", "version_id", "line_no", "text"))
-    lines = lines.join(live.select("version_id"), "version_id", "left_semi")
-    per_line = word_occurrences(lines, ["version_id", "line_no"]).groupBy("word", "version_id", "line_no").count()
-    per_object = per_line.groupBy("word", "version_id").agg(
-        F.sum("count").alias("frequency"), F.array_sort(F.collect_list("line_no")).alias("line_nos")
+    lines = read_lines(spark, folder, ("line_id", "version_id", "line_no", "text"), dedupe=False)
+    lines = in_blocks(lines.join(live.select("version_id"), "version_id", "left_semi"))
+    per_block = word_occurrences(lines, ["version_id", "block", "line_no"]).groupBy("word", "version_id", "block").agg(
+        F.count(F.lit(1)).alias("frequency"), F.collect_set("line_no").alias("line_nos")
+    )
+    per_object = per_block.groupBy("word", "version_id").agg(
+        F.sum("frequency").alias("frequency"), F.array_sort(F.flatten(F.collect_list("line_nos"))).alias("line_nos")
     )
     return per_object.join(live, "version_id").select("word", "bucket_id", "object_key", "frequency", "line_nos")
 
