@@ -34,7 +34,7 @@ from lexprofile.operators.profile import ranked_terms
 from lexprofile.operators.ranking import null_safe_join
 from lexprofile.plans import sql
 from lexprofile.session import run_folder, stage_table
-from lexprofile.sources.files import text_line_scan, text_line_scan_with_path
+from lexprofile.sources.files import text_line_scan, text_line_scan_with_path, write_text_groups
 from lexprofile.sources.tables import current_versions, read_buckets, read_lines, read_objects
 
 RULE = "-" * 93
@@ -318,20 +318,9 @@ def write_report(report: DataFrame, path: str) -> None:
 def write_reports(report: DataFrame, root: str, keys: Sequence[str]) -> None:
     """Write one report per group under ``root``, one folder per group.
 
-    Each group's lines go to one task, sorted by line number, and the writer
-    keeps that order.  Dynamic partition overwrite replaces exactly the
-    reports being written and leaves the others.
+    Exactly the reports being written are replaced; others are left alone.
     """
-    keys = list(keys)
-    (
-        report.repartition(*keys)
-        .sortWithinPartitions(*keys, "line_no")
-        .select(*keys, "line")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*keys)
-        .text(root)
-    )
+    write_text_groups(report, root, keys, ["line_no"], "line", replace=True)
 
 
 def text_file_report(

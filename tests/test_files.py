@@ -7,8 +7,8 @@ import tempfile
 
 import pytest
 
-from lexprofile.plans.report import corpus_report, write_report
-from lexprofile.sources.files import text_line_scan
+from lexprofile.plans.report import corpus_report, write_report, write_reports
+from lexprofile.sources.files import text_line_scan, write_text_groups
 
 
 def test_line_endings_bom_and_replacement_character(spark):
@@ -40,3 +40,43 @@ def test_report_round_trip_keeps_line_order(spark):
         with open(os.path.join(out, p), encoding="utf-8") as fh:
             on_disk += fh.read().split("\n")[:-1]
     assert on_disk == want
+
+
+def test_text_groups_are_whole_files_that_spark_reads_back_and_replaces(spark, tmp_path):
+    schema = "bucket string, report string, line_no long, line string"
+    keys = ["bucket", "report"]
+
+    def read(root):
+        rows = spark.read.schema("line string, bucket string, report string").text(root).collect()
+        return sorted((r["bucket"], r["report"], r["line"]) for r in rows)
+
+    first = [("a", "output-x/y: 1%.txt", 2, "two"), ("a", "output-x/y: 1%.txt", 1, "one"), ("b", "other=[é]", 1, "")]
+    second = [("a", "output-x/y: 1%.txt", 1, "new")]
+    for name, written_by_spark in (("own", False), ("spark", True)):
+        root = f"{tmp_path}/{name}"
+        if written_by_spark:
+            spark.createDataFrame(first, schema).drop("line_no").write.partitionBy(*keys).text(root)
+        else:
+            write_reports(spark.createDataFrame(first, schema), root, keys)
+            folders = {os.path.relpath(folder, root) for folder, _, files in os.walk(root) if files}
+            assert len(folders) == 2 and "bucket=a/report=output-x%2Fy%3A 1%25.txt" in folders
+            with open(f"{root}/bucket=a/report=output-x%2Fy%3A 1%25.txt/part-00000.txt", "rb") as file:
+                assert file.read() == b"one\ntwo\n"
+        before = read(root)
+        assert len(before) == 3
+        write_reports(spark.createDataFrame(second, schema), root, keys)
+        assert read(root) == sorted([("a", "output-x/y: 1%.txt", "new"), *(r for r in before if r[0] == "b")])
+
+
+def test_text_groups_do_not_mix_with_an_existing_folder(spark, tmp_path):
+    lines = spark.createDataFrame([("a", 1, "x")], "name string, line_no long, line string")
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        write_text_groups(lines, str(tmp_path), ["name"], ["line_no"], "line")
+
+
+def test_local_text_groups_need_no_process_for_each_file(spark, tmp_path):
+    lines = spark.range(3000).selectExpr("string(id) AS name", "0 AS line_no", "'x' AS line")
+    write_text_groups(lines, f"{tmp_path}/out", ["name"], ["line_no"], "line")
+    files = [f for _, _, found in os.walk(f"{tmp_path}/out") for f in found]
+    # Hadoop's local writer adds a checksum file, and sets the permissions of both in processes of their own.
+    assert files == ["part-00000.txt"] * 3000
