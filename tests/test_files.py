@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from lexprofile.plans.report import corpus_report, write_report, write_reports
-from lexprofile.sources.files import text_line_scan, write_text_groups
+from lexprofile.sources.files import read_text_groups, text_line_scan, write_text_groups
 
 
 def test_line_endings_bom_and_replacement_character(spark):
@@ -80,3 +80,28 @@ def test_local_text_groups_need_no_process_for_each_file(spark, tmp_path):
     files = [f for _, _, found in os.walk(f"{tmp_path}/out") for f in found]
     # Hadoop's local writer adds a checksum file, and sets the permissions of both in processes of their own.
     assert files == ["part-00000.txt"] * 3000
+
+
+def test_many_folders_are_listed_by_a_few_tasks(spark, tmp_path):
+    lines = spark.range(300).selectExpr("string(id) AS name", "0 AS line_no", "string(id) AS line")
+    write_text_groups(lines, f"{tmp_path}/out", ["name"], ["line_no"], "line")
+    context, setting = spark.sparkContext, "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    context.setJobGroup("listing", "list the folders")
+    try:
+        found = read_text_groups(spark, f"{tmp_path}/out", ["name"])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(tracker.getStageInfo(s).numTasks for s in stages) <= 4 * context.defaultParallelism
+    assert spark.conf.get(setting) == before
+    assert found.count() == 300 and found.where("name <> value").isEmpty()
+
+
+def test_copies_of_a_line_are_written_once(spark, tmp_path):
+    rows = [("a", 1, "x"), ("a", 2, "x"), ("a", 1, "x"), ("b", 1, "x")]
+    lines = spark.createDataFrame(rows, "name string, line_no long, line string").repartition(3)
+    write_text_groups(lines, f"{tmp_path}/out", ["name"], ["line_no"], "line", copies=True)
+    found = read_text_groups(spark, f"{tmp_path}/out", ["name"]).collect()
+    assert sorted((r["name"], r["value"]) for r in found) == [("a", "x"), ("a", "x"), ("b", "x")]
