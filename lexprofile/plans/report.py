@@ -18,6 +18,7 @@ writes them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ from lexprofile.operators.bands import (
     popular_max,
     rare_min,
 )
-from lexprofile.operators.profile import ranked_terms
-from lexprofile.operators.ranking import null_safe_join
+from lexprofile.operators.frequency import term_frequency
+from lexprofile.operators.ranking import null_safe_join, rank_terms
 from lexprofile.plans import sql
 from lexprofile.session import run_folder, stage_table
 from lexprofile.sources.files import text_line_scan, text_line_scan_with_path, write_text_groups
@@ -55,6 +56,11 @@ def _double_text(c: Column) -> Column:
     return c.cast("double").cast("string")
 
 
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join on the grouping keys; without any, ``right`` is a single row."""
+    return null_safe_join(left, right, keys) if keys else left.crossJoin(F.broadcast(right))
+
+
 def profile_for_report(
     lines: DataFrame,
     keys: Sequence[str] = (),
@@ -68,16 +74,18 @@ def profile_for_report(
     bounds (keys..., unit, band, lo, hi, n_terms, lo_eff)
     sizes  (keys..., total_words, distinct_words, total_letters, distinct_letters)
 
-    The term counts are checkpointed once, by the ranking; statistics, bounds
-    and band rows all start from that copy.  ``groups`` lists the groups to report (by default those present in ``lines``);
-    groups without terms get zero counts and empty bands.
+    The term counts are stored before the ranking, which reads them more than
+    once, and so are the band rows and the statistics: rendering reads those
+    many times, and they are far fewer than the terms.  ``groups`` lists the
+    groups to report (by default those present in ``lines``); groups without
+    terms get zero counts and empty bands.
 
     With ``cap_rare_letters_at_vocabulary`` the rare letter band is also cut
     at the distinct word count, as the original job printed it.
     """
     keys = list(keys)
-    ranked = ranked_terms(lines, keys)
-    per_group = (ranked.groupBy(*keys) if keys else ranked.groupBy()).agg(
+    counts = stage_table(term_frequency(lines, keys), "term-counts")
+    per_group = counts.groupBy(*keys).agg(
         *[
             F.sum(F.when(F.col("unit") == u, value).otherwise(0)).cast("long").alias(name)
             for u in UNITS
@@ -97,6 +105,7 @@ def profile_for_report(
             for c in ("total_words", "distinct_words", "total_letters", "distinct_letters")
         ],
     )
+    sizes = stage_table(sizes, "report-sizes")
     per_unit = sizes.select(
         *keys,
         "distinct_words",
@@ -108,7 +117,7 @@ def profile_for_report(
         ),
     )
     bounds = band_bounds(per_unit, [*keys, "unit", "distinct_words"], "n")
-    cap = None
+    bands = rank_terms(counts, [*keys, "unit"]).withColumn("band", F.explode(band_labels("rank", "n_terms")))
     if cap_rare_letters_at_vocabulary:
         capped = (F.col("unit") == "letter") & (F.col("band") == "rare")
         bounds = bounds.withColumn(
@@ -116,21 +125,21 @@ def profile_for_report(
         ).withColumn(
             "n_terms", F.greatest(F.col("hi") - F.greatest(F.col("lo"), F.lit(1)) + 1, F.lit(0)).cast("long")
         )
-        w = sizes.select(*keys, F.col("distinct_words").alias("_w"))
-        if keys:
-            ranked = null_safe_join(ranked, w, keys)
-        else:
-            ranked = ranked.withColumn("_k", F.lit(1)).join(F.broadcast(w.withColumn("_k", F.lit(1))), "_k")
-        cap = F.when(F.col("unit") == "letter", F.col("_w"))
+        bands = _join(bands, sizes.select(*keys, "distinct_words"), keys).where(
+            ~capped | (F.col("rank") <= F.col("distinct_words"))
+        )
     bounds = bounds.drop("distinct_words").withColumn("lo_eff", F.greatest(F.col("lo"), F.lit(1)))
-    bands = ranked.withColumn("band", F.explode(band_labels("rank", "n_terms", cap))).select(
-        *keys, "unit", "band", "rank", "term", "frequency"
-    )
-    return bands, bounds, sizes
+    bands = bands.select(*keys, "unit", "band", "rank", "term", "frequency")
+    return stage_table(bands, "report-bands"), bounds, sizes
 
 
-def table_lines(bands: DataFrame, bounds: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """(keys..., unit, band, pos, line): each band rendered as a text table."""
+def table_lines(
+    bands: DataFrame, bounds: DataFrame, keys: Sequence[str] = (), carried: Sequence[str] = ()
+) -> DataFrame:
+    """(keys..., unit, band, carried..., pos, line): each band rendered as a text table.
+
+    ``carried`` names further columns of ``bounds`` that each line of the table gets.
+    """
     keys = list(keys)
     cells = bands.select(
         *keys,
@@ -150,6 +159,7 @@ def table_lines(bands: DataFrame, bounds: DataFrame, keys: Sequence[str] = ()) -
         *keys,
         "unit",
         "band",
+        *carried,
         "n_terms",
         "lo_eff",
         F.greatest(F.lit(4), F.coalesce("_wa", F.lit(0))).alias("a"),
@@ -171,6 +181,7 @@ def table_lines(bands: DataFrame, bounds: DataFrame, keys: Sequence[str] = ()) -
         *keys,
         "unit",
         "band",
+        *carried,
         F.inline(
             F.array(
                 F.struct(F.lit(1).cast("long").alias("pos"), border.alias("line")),
@@ -184,6 +195,7 @@ def table_lines(bands: DataFrame, bounds: DataFrame, keys: Sequence[str] = ()) -
         *keys,
         "unit",
         "band",
+        *carried,
         (F.col("rank") - F.col("lo_eff") + 4).cast("long").alias("pos"),
         F.concat(
             F.lit("|"), F.lpad("c_rank", F.col("a"), " "), F.lit("|"), F.lpad("c_term", F.col("b"), " "),
@@ -239,12 +251,7 @@ def render_report(
     """
     keys = list(keys)
     starts = _section_starts(bounds, keys)
-    head = null_safe_join(sizes, starts, keys) if keys else sizes.withColumn("_k", F.lit(1)).join(
-        starts.withColumn("_k", F.lit(1)), "_k"
-    ).drop("_k")
-    head = null_safe_join(head, titles, keys) if keys else head.withColumn("_k", F.lit(1)).join(
-        titles.withColumn("_k", F.lit(1)), "_k"
-    ).drop("_k")
+    head = _join(_join(sizes, starts, keys), titles, keys)
 
     nw, nl = "distinct_words", "distinct_letters"
 
@@ -284,7 +291,6 @@ def render_report(
     ]
     fixed = head.select(*keys, F.inline(F.array(*entries)))
 
-    tables = table_lines(bands, bounds, keys)
     section_start = F.coalesce(
         *[
             F.when((F.col("unit") == u) & (F.col("band") == b), F.col(f"s_{u}_{b}"))
@@ -292,9 +298,9 @@ def render_report(
             for b in BANDS
         ]
     )
-    placed = (null_safe_join(tables, starts, keys) if keys else tables.withColumn("_k", F.lit(1)).join(
-        F.broadcast(starts.withColumn("_k", F.lit(1))), "_k"
-    ).drop("_k")).select(*keys, (section_start + 1 + F.col("pos")).cast("long").alias("line_no"), "line")
+    placed = _join(bounds, starts, keys).withColumn("start", section_start)
+    tables = table_lines(bands, placed, keys, ["start"])
+    placed = tables.select(*keys, (F.col("start") + 1 + F.col("pos")).cast("long").alias("line_no"), "line")
     return fixed.unionByName(placed)
 
 
@@ -340,6 +346,21 @@ def text_file_report(
     return report
 
 
+def numbered_files(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The files and the lines of a stored scan, (file_id, file_path, file_name) and (file_id, text).
+
+    A number in place of two long names keeps the shuffles of the profile
+    small.  It is a hash of the path, salted so that no two files share one.
+    """
+    names = stage_table(scanned.select("file_path", "file_name").distinct(), "folder-files")
+
+    def number(salt: int) -> Column:
+        return F.xxhash64(F.lit(salt), "file_path").alias("file_id")
+
+    salt = next(n for n in count() if names.groupBy(number(n)).count().where("count > 1").isEmpty())
+    return names.select(number(salt), "file_path", "file_name"), scanned.select(number(salt), "text")
+
+
 def text_folder_reports(
     spark: SparkSession, path: str, out_dir: str, cap_rare_letters_at_vocabulary: bool = False
 ) -> DataFrame:
@@ -350,11 +371,14 @@ def text_folder_reports(
     one.  Files without any line get none.  Returns (folder, file_name, line_no,
     line) of all reports.
     """
-    keys = ["folder", "file_name"]
-    lines = text_line_scan_with_path(spark, path).withColumn("folder", F.regexp_extract("file_path", "(?s)(.*)/", 1))
-    bands, bounds, sizes = profile_for_report(lines, keys, cap_rare_letters_at_vocabulary)
-    titles = lines.select(*keys, F.col("file_name").alias("title")).distinct()
-    report = stage_table(render_report(bands, bounds, sizes, titles, keys), "folder-reports")
+    # Opening many short files takes longer than reading them, so it is done once.
+    files, lines = numbered_files(stage_table(text_line_scan_with_path(spark, path), "folder-lines"))
+    keys = ["file_id"]
+    bands, bounds, sizes = profile_for_report(lines, keys, cap_rare_letters_at_vocabulary, groups=files)
+    titles = files.select(*keys, F.col("file_name").alias("title"))
+    named = files.select(*keys, F.regexp_extract("file_path", "(?s)(.*)/", 1).alias("folder"), "file_name")
+    rendered = render_report(bands, bounds, sizes, titles, keys).join(named, keys)
+    report = stage_table(rendered.select("folder", "file_name", "line_no", "line"), "folder-reports")
     named = report.select("folder", F.concat(F.lit("output-"), "file_name").alias("report"), "line_no", "line")
     write_reports(named, out_dir, ["folder", "report"])
     return report

@@ -241,6 +241,32 @@ def test_text_folder_to_reports(spark, scratch_dir):
     assert spark.read.text(out).count() == len(found)
 
 
+def test_text_folder_is_read_once(spark, scratch_dir, monkeypatch):
+    folder = tempfile.mkdtemp(dir=scratch_dir)
+    for i in range(5):
+        with open(f"{folder}/{i}.txt", "w") as file:
+            file.write("one two\nthree\n")
+    lines_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        lines_read.add(1)
+        return text
+
+    scan = report.text_line_scan_with_path
+    monkeypatch.setattr(report, "text_line_scan_with_path", lambda *a: scan(*a).withColumn("text", counted("text")))
+    found = report.text_folder_reports(spark, folder, tempfile.mkdtemp(dir=scratch_dir))
+    assert found.select("file_name").distinct().count() == 5
+    assert lines_read.value == 10
+
+
+def test_rendering_starts_from_stored_bands(spark):
+    lines = spark.createDataFrame([(1, "a b b"), (2, "c")], "version_id long, text string")
+    for stored in report.profile_for_report(lines, ["version_id"])[::2]:
+        plan = stored._jdf.queryExecution().executedPlan().toString()
+        assert "Scan parquet" in plan and "Exchange" not in plan and "Window" not in plan
+
+
 def test_object_profile_of_live_missing_and_deleted_objects(spark, scratch_dir):
     root = tempfile.mkdtemp(prefix="store-", dir=scratch_dir)
     objects = [(10, 1, "a.txt", 1, False), (11, 1, "a.txt", 2, False), (20, 1, "gone.txt", 1, True)]
