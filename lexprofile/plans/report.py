@@ -35,7 +35,7 @@ from lexprofile.operators.frequency import term_frequency
 from lexprofile.operators.ranking import null_safe_join, rank_terms
 from lexprofile.plans import sql
 from lexprofile.session import run_folder, stage_table
-from lexprofile.sources.files import text_line_scan, text_line_scan_with_path, write_text_groups
+from lexprofile.sources.files import read_text_groups, text_line_scan, text_line_scan_with_path, write_text_groups
 from lexprofile.sources.tables import current_versions, read_buckets, read_lines, read_objects
 
 RULE = "-" * 93
@@ -494,6 +494,7 @@ def write_object_reports(
         F.concat(F.lit("output-"), F.col("object_key")).alias("report"),
         F.concat(F.lit("s3a://"), F.col("bucket_name"), F.lit("/"), F.col("object_key")).alias("title"),
     )
+    targets = stage_table(targets, "report-targets")
     lines = read_lines(spark, folder, ("line_id", "version_id", "text")).join(
         targets.select("version_id"), "version_id", "left_semi"
     )
@@ -519,7 +520,7 @@ def read_band_rows(spark: SparkSession, root: str) -> DataFrame:
     A row belongs to the last heading above it, such as ``Popular Words``.
     """
     keys = ["bucket_name", "report"]
-    printed = spark.read.schema("value string, bucket_name string, report string").text(root)
+    printed = read_text_groups(spark, root, keys)
     # Parts of one file may be read by different tasks, each in the order of its lines.
     place = [F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()]
     heading = F.regexp_extract("value", r"\A(Popular|Common|Rare) (Word|Letter)s\z", 0)
