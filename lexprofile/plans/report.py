@@ -511,7 +511,9 @@ def all_object_reports(spark: SparkSession, folder: str, store_root: str | None
     """Write the reports of all live objects and return (bucket_name, report, line) as read back."""
     root = store_root or run_folder(spark, "objects")
     write_object_reports(spark, folder, root)
-    return spark.read.text(root).select("bucket_name", "report", F.col("value").alias("line"))
+    return read_text_groups(spark, root, ["bucket_name", "report"]).select(
+        "bucket_name", "report", F.col("value").alias("line")
+    )
 
 
 def read_band_rows(spark: SparkSession, root: str) -> DataFrame:
